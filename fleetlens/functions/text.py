@@ -51,3 +51,13 @@ def floor_period(ts: Column, seconds: int) -> Column:
     """Start of the epoch-aligned period of ``seconds`` holding ``ts``."""
     micros = F.unix_micros(ts)
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(int(seconds) * 1_000_000)))
+
+
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    Catalyst does not share subexpressions between the branches of a
+    conditional, so an expensive value (a regex pass over a long text) used
+    in several places is bound here instead of being recomputed.
+    """
+    return F.get(F.transform(F.array(value), body), 0)

@@ -134,11 +134,15 @@ def attach_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ctx.attach_trace(ctx.distinct_errors(_raw(spark, tables_dir)), _spans(spark, tables_dir).dropDuplicates(["span_id"]))
 
 
-def error_events(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT) -> DataFrame:
+def error_events(
+    spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT, with_trace: bool = True
+) -> DataFrame:
     """Stored-form error events: shaped, with user, breadcrumbs and trace attached.
 
     Copies of an event are dropped first.  Breadcrumb text is redacted
     before it is attached, like every other free-text field of an event.
+    Jobs that need neither trail nor trace switch them off, which removes
+    those joins from the plan.
     """
     raw = ctx.distinct_errors(_raw(spark, tables_dir))
     events = E.build_error_events(raw, policy)
@@ -146,10 +150,10 @@ def error_events(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT)
     gated = events.select("run_id", "seq")
     base_errors = raw.join(gated, ["run_id", "seq"], "left_semi")
     users = ctx.attach_user(base_errors, activity)
-    traces = ctx.attach_trace(base_errors, _spans(spark, tables_dir).dropDuplicates(["span_id"]))
-    out = events.drop("user", "trace_id", "breadcrumbs").join(users, ["run_id", "seq"], "left").join(
-        traces, ["run_id", "seq"], "left"
-    )
+    out = events.drop("user", "breadcrumbs").join(users, ["run_id", "seq"], "left")
+    if with_trace:
+        traces = ctx.attach_trace(base_errors, _spans(spark, tables_dir).dropDuplicates(["span_id"]))
+        out = out.drop("trace_id").join(traces, ["run_id", "seq"], "left")
     if policy.kind_enabled("breadcrumb"):
         message = F.col("message")
         data = F.col("data")
@@ -198,8 +202,12 @@ def strict_events(
     return events.select("run_id", "seq", "message", "message_fingerprint", "context", "user", "sql_objects")
 
 
-def _keyed_events(spark, tables_dir, policy: Policy = DEFAULT) -> DataFrame:
-    return E.issue_keys(error_events(spark, tables_dir, policy).drop("breadcrumbs", "backtrace"))
+def _keyed_events(spark, tables_dir) -> DataFrame:
+    from dataclasses import replace
+
+    policy = replace(DEFAULT, breadcrumbs=False)
+    events = error_events(spark, tables_dir, policy, with_trace=False)
+    return E.issue_keys(events.select("run_id", "exception_class", "message", "message_fingerprint", "user", "occurred_at", "environment", "release"))
 
 
 def group_issues(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,14 +26,9 @@ def delivery_loss_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return O.delivery_loss_summary(O.audit_deliveries(read_table(spark, tables_dir, "attempts")))
 
 
-def spool_snapshot_time(files: DataFrame):
-    """The newest modification time in the spool, the moment its snapshot was taken."""
-    return files.agg(F.max("modified_at")).first()[0]
-
-
 def retain_reports(spark: SparkSession, tables_dir: str, as_of=None, days: int = 7, n: int = 20) -> DataFrame:
     """Retention of the report spool at ``as_of`` (default: the spool's snapshot time)."""
     files = read_table(spark, tables_dir, "spool_files").select("path", "source_id", "modified_at")
     if as_of is None:
-        as_of = spool_snapshot_time(files)
+        as_of = O.spool_snapshot_time(files)
     return O.retain_reports(files, as_of, days, n).select("path", "source_id", "keep", "rank")
