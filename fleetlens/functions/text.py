@@ -28,12 +28,12 @@ def is_blank(col: Column) -> Column:
 
 def grapheme_prefix(col: Column, n: int) -> Column:
     """The first ``n`` user-perceived characters (extended grapheme clusters)."""
-    return F.regexp_extract(col, r"(?s)\A(?:\X){0,%d}" % n, 0)
+    return F.regexp_extract(col, r"(?s)\A\X{0,%d}+" % n, 0)
 
 
 def grapheme_longer_than(col: Column, n: int) -> Column:
     """True when the text has more than ``n`` grapheme clusters."""
-    return col.rlike(r"(?s)\A(?:\X){%d}" % (n + 1))
+    return col.rlike(r"(?s)\A\X{%d}" % (n + 1))
 
 
 def file_name(path: Column) -> Column:

@@ -1,0 +1,192 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return.
+
+Each constant computes one job's rows from the landed tables, registered as
+views under their table names.  They are written independently of the
+Spark plans and serve as executable specifications in the tests.
+"""
+
+ENABLED = "('production', 'staging')"
+
+GATE_RECORDS_SQL = f"""
+SELECT source_id, run_id, ts, transaction_name, duration_ms, environment, release
+FROM timings WHERE environment IN {ENABLED}
+"""
+
+_BOUNDS = (50, 100, 250, 500, 1000, 2500, 5000, 10000)
+
+
+def _percentile_case(p: int) -> str:
+    arms = " ".join(f"WHEN c{b} * 100 >= n * {p} THEN {b}.0" for b in _BOUNDS)
+    return f"CASE {arms} ELSE mx END"
+
+
+_CUMULATIVE = ", ".join(f"count(*) FILTER (WHERE d <= {b}) AS c{b}" for b in _BOUNDS)
+
+LATENCY_PERCENTILES_SQL = f"""
+WITH v AS (
+  SELECT transaction_name, environment, duration_ms AS d FROM timings
+  WHERE environment IN {ENABLED} AND duration_ms IS NOT NULL AND isfinite(duration_ms)
+), g AS (
+  SELECT transaction_name, environment, count(*) AS n, sum(d) AS s, greatest(max(d), 0.0) AS mx, {_CUMULATIVE}
+  FROM v GROUP BY transaction_name, environment
+)
+SELECT transaction_name, environment, n AS request_count, s / n AS mean_ms,
+       {_percentile_case(50)} AS p50_ms, {_percentile_case(95)} AS p95_ms, {_percentile_case(99)} AS p99_ms
+FROM g
+"""
+
+SLOWEST_TRANSACTIONS_SQL = f"""
+WITH p AS ({LATENCY_PERCENTILES_SQL}),
+r AS (
+  SELECT environment, row_number() OVER (PARTITION BY environment ORDER BY p95_ms DESC, request_count DESC,
+         transaction_name ASC) AS rank, transaction_name, p95_ms, request_count
+  FROM p WHERE request_count >= 100
+)
+SELECT environment, CAST(rank AS INTEGER) AS rank, transaction_name, p95_ms, request_count FROM r WHERE rank <= 10
+"""
+
+_ASCII_SPACE = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def _parsed_value(col: str) -> str:
+    t = f"trim({col}, {_ASCII_SPACE})"
+    return (
+        f"CASE WHEN regexp_full_match({t}, '{_NUMBER}') AND isfinite(TRY_CAST({t} AS DOUBLE)) "
+        f"THEN TRY_CAST({t} AS DOUBLE) END"
+    )
+
+
+CLEAN_METRICS_SQL = f"""
+SELECT metric_name, v AS value, environment, release, recorded_at FROM (
+  SELECT metric_name, CASE WHEN value IS NULL THEN 1.0 ELSE {_parsed_value('value')} END AS v,
+         environment, release, recorded_at
+  FROM metrics WHERE kind = 'custom' AND environment IN {ENABLED}
+) WHERE v IS NOT NULL
+"""
+
+CLEAN_INFRA_READINGS_SQL = f"""
+SELECT metric_name, v AS value, h AS hostname, recorded_at FROM (
+  SELECT metric_name, {_parsed_value('value')} AS v, coalesce(hostname, server_name) AS h, recorded_at
+  FROM metrics WHERE kind = 'infrastructure'
+) WHERE v IS NOT NULL AND h IS NOT NULL AND h <> ''
+"""
+
+
+def _period(col: str, seconds: int) -> str:
+    us = seconds * 1_000_000
+    return f"make_timestamp(epoch_us({col}) - (epoch_us({col}) % {us}))"
+
+
+METRIC_ROLLUP_SQL = f"""
+SELECT metric_name, environment, {_period('recorded_at', 3600)} AS period_started_at, count(*) AS count,
+       sum(value) AS sum, sum(value) / count(*) AS mean, min(value) AS min, max(value) AS max
+FROM ({CLEAN_METRICS_SQL}) GROUP BY ALL
+"""
+
+HOST_METRIC_ROLLUP_SQL = f"""
+SELECT hostname, metric_name, {_period('recorded_at', 300)} AS period_started_at, count(*) AS count,
+       avg(value) AS mean, min(value) AS min, max(value) AS max
+FROM ({CLEAN_INFRA_READINGS_SQL}) GROUP BY ALL
+"""
+
+PAIR_TIMINGS_SQL = """
+WITH s AS (
+  SELECT op_id, ts, name, environment, release,
+         row_number() OVER (PARTITION BY op_id ORDER BY ts, name, environment, release) AS r
+  FROM marks WHERE phase = 'start'
+), first_start AS (SELECT * FROM s WHERE r = 1),
+f AS (
+  SELECT m.op_id, m.ts, m.status,
+         row_number() OVER (PARTITION BY m.op_id ORDER BY m.ts, m.status NULLS LAST) AS r
+  FROM marks m JOIN first_start fs ON m.op_id = fs.op_id
+  WHERE m.phase = 'finish' AND m.ts >= fs.ts
+)
+SELECT fs.op_id, fs.name, fs.environment, fs.release, fs.ts AS started_at,
+       (epoch_us(f.ts) - epoch_us(fs.ts)) / 1000.0 AS duration_ms, CAST(f.status AS INTEGER) AS status
+FROM first_start fs JOIN f ON fs.op_id = f.op_id AND f.r = 1
+"""
+
+AUDIT_DELIVERIES_SQL = """
+WITH o AS (
+  SELECT *, CASE WHEN status BETWEEN 200 AND 299 THEN 'delivered'
+                 WHEN status BETWEEN 400 AND 499 AND status NOT IN (408, 429) THEN 'rejected'
+                 ELSE 'failed' END AS outcome
+  FROM attempts
+), g AS (
+  SELECT *, sum(CASE WHEN outcome <> 'failed' THEN 1 ELSE 0 END)
+              OVER (PARTITION BY source_id, kind ORDER BY seq ROWS UNBOUNDED PRECEDING) AS island
+  FROM o
+), n AS (
+  SELECT *, sum(CASE WHEN outcome = 'failed' THEN 1 ELSE 0 END)
+              OVER (PARTITION BY source_id, kind, island ORDER BY seq ROWS UNBOUNDED PRECEDING) AS in_streak
+  FROM g
+)
+SELECT source_id, kind, seq,
+  CASE WHEN outcome <> 'failed' THEN outcome
+       WHEN kind IN ('samples', 'metrics', 'infrastructure') THEN
+         CASE WHEN (in_streak - 1) % 5 + 1 = 5 THEN 'dropped' ELSE 'retained' END
+       WHEN kind = 'event' THEN 'retained'
+       ELSE 'dropped' END AS label,
+  CAST(CASE WHEN outcome <> 'failed' THEN 0
+       WHEN kind IN ('samples', 'metrics', 'infrastructure') THEN (in_streak - 1) % 5 + 1
+       WHEN kind = 'event' THEN in_streak
+       ELSE 1 END AS INTEGER) AS streak,
+  n_records, attempted_at
+FROM n
+"""
+
+DELIVERY_LOSS_SUMMARY_SQL = f"""
+SELECT kind, CAST(make_timestamp(epoch_us(attempted_at) - (epoch_us(attempted_at) % 86400000000)) AS DATE) AS day,
+       label, count(*) AS attempts, sum(n_records) AS records
+FROM ({AUDIT_DELIVERIES_SQL}) GROUP BY ALL
+"""
+
+KEEP_SLOW_TRACES_SQL = """
+SELECT DISTINCT s.trace_id, s.span_id FROM raw_spans s
+WHERE s.trace_id IN (SELECT trace_id FROM raw_spans WHERE is_root AND duration_ms >= 1000)
+"""
+
+CAP_SPANS_SQL = """
+WITH s AS (SELECT DISTINCT trace_id, span_id, seq, is_root FROM raw_spans),
+r AS (SELECT trace_id, min(seq) AS root_seq FROM s WHERE is_root GROUP BY trace_id),
+c AS (
+  SELECT s.trace_id, s.span_id, s.seq, row_number() OVER (PARTITION BY s.trace_id ORDER BY s.seq) AS rn
+  FROM s JOIN r ON s.trace_id = r.trace_id WHERE NOT s.is_root AND s.seq < r.root_seq
+)
+SELECT trace_id, span_id, seq FROM c WHERE rn <= 499
+UNION ALL
+SELECT trace_id, span_id, seq FROM s WHERE is_root
+"""
+
+RETAIN_REPORTS_SQL = r"""
+WITH f AS (
+  SELECT path, source_id, modified_at FROM spool_files
+  WHERE regexp_matches(path, '(\.json|(^|/)signal-[0-9]+-[0-9]+\.txt)$')
+), a AS (
+  SELECT *, (modified_at IS NULL OR modified_at >= (SELECT max(modified_at) FROM spool_files) - INTERVAL 7 DAY) AS alive
+  FROM f
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY source_id, alive ORDER BY modified_at DESC NULLS LAST, path DESC) AS nr,
+         count(*) OVER (PARTITION BY source_id, alive) AS cnt
+  FROM a
+)
+SELECT path, source_id, alive AND nr <= 20 AS keep,
+       CAST(CASE WHEN alive AND nr <= 20 THEN least(cnt, 20) - nr + 1 END AS INTEGER) AS rank
+FROM r
+"""
+
+ORACLES = {
+    "gate_records": GATE_RECORDS_SQL,
+    "latency_percentiles": LATENCY_PERCENTILES_SQL,
+    "slowest_transactions": SLOWEST_TRANSACTIONS_SQL,
+    "clean_metrics": CLEAN_METRICS_SQL,
+    "clean_infra_readings": CLEAN_INFRA_READINGS_SQL,
+    "metric_rollup": METRIC_ROLLUP_SQL,
+    "host_metric_rollup": HOST_METRIC_ROLLUP_SQL,
+    "pair_timings": PAIR_TIMINGS_SQL,
+    "delivery_loss_summary": DELIVERY_LOSS_SUMMARY_SQL,
+    "keep_slow_traces": KEEP_SLOW_TRACES_SQL,
+    "cap_spans": CAP_SPANS_SQL,
+    "retain_reports": RETAIN_REPORTS_SQL,
+}
