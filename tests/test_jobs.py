@@ -257,3 +257,12 @@ def test_envelope_round_trip(spark, sf001, kind):
     cols = [c for c in ENV.read_envelopes(bodies, kind).columns]
     exported = ENV.records_as_json(df.select(*cols), kind)
     assert sorted(r.record for r in back.collect()) == sorted(r.record for r in exported.collect())
+
+
+def test_with_position_numbers_rows_in_order(spark):
+    from fleetlens.operators.ordering import with_position
+
+    df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("k"), (F.col("id") % 3).alias("g"))
+    rows = with_position(df, ["k"], "pos").collect()
+    assert sorted(r.pos for r in rows) == list(range(1, 5001))
+    assert all(r.pos == r.k + 1 for r in rows)
