@@ -131,7 +131,7 @@ def attach_breadcrumbs(spark: SparkSession, tables_dir: str, n: int = 30) -> Dat
 
 def attach_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each error's trace id."""
-    return ctx.attach_trace(ctx.distinct_errors(_raw(spark, tables_dir)), _spans(spark, tables_dir).dropDuplicates(["span_id"]))
+    return ctx.attach_trace(ctx.distinct_errors(_raw(spark, tables_dir)), _spans(spark, tables_dir))
 
 
 def error_events(
@@ -152,7 +152,7 @@ def error_events(
     users = ctx.attach_user(base_errors, activity)
     out = events.drop("user", "breadcrumbs").join(users, ["run_id", "seq"], "left")
     if with_trace:
-        traces = ctx.attach_trace(base_errors, _spans(spark, tables_dir).dropDuplicates(["span_id"]))
+        traces = ctx.attach_trace(base_errors, _spans(spark, tables_dir))
         out = out.drop("trace_id").join(traces, ["run_id", "seq"], "left")
     if policy.kind_enabled("breadcrumb"):
         message = F.col("message")
@@ -238,7 +238,7 @@ def errors_by_relation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def link_errors_to_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Errors with a trace, next to every span of that trace (or once, when it has none)."""
     traced = attach_trace(spark, tables_dir).filter(F.col("trace_id").isNotNull())
-    spans = _spans(spark, tables_dir).dropDuplicates(["span_id"]).select(
+    spans = _spans(spark, tables_dir).select(
         "trace_id", "span_id", F.col("name").alias("span_name")
     )
     return traced.join(spans, "trace_id", "left").select("run_id", "seq", "trace_id", "span_id", "span_name")

@@ -18,11 +18,13 @@ from fleetlens.sources.tables import read_table
 
 
 def _spans(spark, tables_dir) -> DataFrame:
-    return read_table(spark, tables_dir, "raw_spans").dropDuplicates(["span_id"])
+    """Raw spans; the collector lands each span once, so ``span_id`` is unique."""
+    return read_table(spark, tables_dir, "raw_spans")
 
 
 def _requests(spark, tables_dir) -> DataFrame:
-    return read_table(spark, tables_dir, "requests").dropDuplicates(["span_id"])
+    """The request log; each request is landed once, so ``span_id`` is unique."""
+    return read_table(spark, tables_dir, "requests")
 
 
 def keep_slow_traces(spark: SparkSession, tables_dir: str, threshold_ms: float = 1000.0) -> DataFrame:
