@@ -93,14 +93,14 @@ def redaction_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     run reported on its errors and timings.
     """
     raw = _raw(spark, tables_dir)
-    errors = raw.select("release", F.lit("message").alias("column"), F.col("message").alias("text"))
+    errors = raw.select("release", F.lit("raw_errors.message").alias("column"), F.col("message").alias("text"))
     runs = run_attributes(spark, tables_dir)
     crumbs = (
         _activity(spark, tables_dir)
         .filter(F.col("action") == "breadcrumb")
         .select("run_id", F.col("message").alias("text"))
         .join(runs, "run_id", "left")
-        .select("release", F.lit("breadcrumb_message").alias("column"), "text")
+        .select("release", F.lit("activity.message").alias("column"), "text")
     )
     return E.redaction_audit(errors.unionByName(crumbs))
 
@@ -242,3 +242,30 @@ def link_errors_to_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         "trace_id", "span_id", F.col("name").alias("span_name")
     )
     return traced.join(spans, "trace_id", "left").select("run_id", "seq", "trace_id", "span_id", "span_name")
+
+
+def crash_free_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of runs without an error, per environment, release and UTC day.
+
+    A run counts on each day it reported a timing or an error; it is
+    crash-free on a day without errors.  Timings and errors are tagged and
+    unioned, then reduced to one row per run and day by an aggregate that
+    combines map-side, so no join is needed.
+    """
+    keys = ["run_id", "environment", "release", "day"]
+    timings = read_table(spark, tables_dir, "timings").select(
+        "run_id", "environment", "release", utc_day(F.col("ts")).alias("day"), F.lit(0).alias("is_error")
+    )
+    raw = _raw(spark, tables_dir).select(
+        "run_id", "environment", "release", utc_day(F.col("occurred_at")).alias("day"), F.lit(1).alias("is_error")
+    )
+    runs = (
+        timings.unionByName(raw)
+        .filter(F.col("environment").isNotNull())
+        .groupBy(*keys)
+        .agg(F.max("is_error").alias("errored"))
+    )
+    per_day = runs.groupBy("environment", "release", "day").agg(
+        F.count(F.lit(1)).alias("runs"), F.sum("errored").cast("bigint").alias("errored_runs")
+    )
+    return per_day.withColumn("crash_free_share", 1.0 - F.col("errored_runs") / F.col("runs"))
