@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions import sqltext as sq
-from fleetlens.functions.routes import span_name, strict_path, strict_url, transaction_name
+from fleetlens.functions.routes import strict_path, strict_url, transaction_name
 from fleetlens.functions.text import utrim
 from fleetlens.operators import context as ctx
 from fleetlens.operators import targets as TG
