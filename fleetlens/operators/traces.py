@@ -88,15 +88,24 @@ def assign_span_parents(spans: DataFrame, bin_seconds: int = 10) -> DataFrame:
 def cap_spans(spans: DataFrame, n: int = 500) -> DataFrame:
     """The root plus the ``n - 1`` first children to complete; spans completed after the root go.
 
-    Traces without a root keep nothing.
+    Traces without a root keep nothing.  Children completed before the root
+    are a prefix of the completion order, so the ``n - 1`` earliest children
+    of each trace are the only candidates: ``row_number() <= n - 1`` is
+    planned as a group limit that also runs before the shuffle, so even a
+    huge trace ships at most ``n - 1`` rows per map task.  The candidates
+    then meet their trace's root.
     """
-    per_trace = Window.partitionBy("trace_id")
     ordered = Window.partitionBy("trace_id").orderBy("seq")
-    with_root = spans.withColumn("root_seq", F.min(F.when(F.col("is_root"), F.col("seq"))).over(per_trace))
-    children = with_root.filter(~F.col("is_root") & (F.col("seq") < F.col("root_seq")))
-    kept_children = children.withColumn("_rank", F.row_number().over(ordered)).filter(F.col("_rank") <= n - 1)
-    roots = with_root.filter(F.col("is_root"))
-    return kept_children.drop("_rank").unionByName(roots).drop("root_seq")
+    candidates = (
+        spans.filter(~F.col("is_root"))
+        .withColumn("_rank", F.row_number().over(ordered))
+        .filter(F.col("_rank") <= n - 1)
+        .drop("_rank")
+    )
+    roots = spans.filter(F.col("is_root"))
+    root_seq = roots.groupBy("trace_id").agg(F.min("seq").alias("_root_seq"))
+    kept = candidates.join(root_seq, "trace_id").filter(F.col("seq") < F.col("_root_seq")).drop("_root_seq")
+    return kept.unionByName(roots)
 
 
 def normalize_spans(spans: DataFrame) -> DataFrame:
