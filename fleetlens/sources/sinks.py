@@ -43,10 +43,13 @@ def write_partitioned(
 ) -> DataFrame:
     """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds.
 
-    Returns the table read back with ``df``'s columns, so callers see exactly
-    what was stored.
+    Rows are rebalanced by the partition columns first: adaptive execution
+    then splits a hot partition (a busy day) over several tasks and merges
+    small ones, so files come out evenly sized.  Returns the table read back
+    with ``df``'s columns, so callers see exactly what was stored.
     """
     spark = df.sparkSession
+    df = df.hint("rebalance", *partition_cols)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:

@@ -188,6 +188,7 @@ SPOOL_SCHEMA = "path string, source_id string, modified_at timestamp, body strin
 
 
 def test_read_reports_and_rejects(spark):
+    # Made-up report bodies, some deliberately truncated or malformed for the test.
     good = json.dumps({"exception_class": "E", "message": "m", "occurred_at": "2026-11-01T12:00:00Z", "environment": "production"})
     rows = [
         ("reports/s/a.json", "s", ts(0), good),

@@ -58,6 +58,7 @@ def test_spool_from_files(spark, tmp_path):
 
     from fleetlens.sources import reports as S
 
+    # A made-up spool: one good report, one truncated, one crash dump, one partial write.
     folder = tmp_path / "reports" / "SRC-1"
     folder.mkdir(parents=True)
     (folder / "a.json").write_text(json.dumps({"exception_class": "E", "occurred_at": "2026-11-01T00:00:00Z"}))

@@ -89,6 +89,7 @@ def test_fingerprint_is_sha256_prefix(spark):
     assert got == hashlib.sha256("KeyError: <str>".encode()).hexdigest()[:32]
 
 
+# Keys and ids below are made up for the test.
 @pytest.mark.parametrize("key", ["customer-secret", "k" * 100, "ключ"])
 @pytest.mark.parametrize("uid", ["42", "u-1", "héllo", " 7 "])
 def test_hmac_matches_python(spark, key, uid):
