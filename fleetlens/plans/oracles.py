@@ -45,6 +45,28 @@ r AS (
 SELECT environment, CAST(rank AS INTEGER) AS rank, transaction_name, p95_ms, request_count FROM r WHERE rank <= 10
 """
 
+RELEASE_LATENCY_COMPARISON_SQL = f"""
+WITH v AS (
+  SELECT transaction_name, environment, release, duration_ms AS d FROM timings
+  WHERE environment IN {ENABLED} AND duration_ms IS NOT NULL AND isfinite(duration_ms)
+), g AS (
+  SELECT transaction_name, environment, release, count(*) AS n, sum(d) AS s, greatest(max(d), 0.0) AS mx, {_CUMULATIVE}
+  FROM v GROUP BY transaction_name, environment, release
+), p AS (
+  SELECT transaction_name, environment, release, n AS request_count, s / n AS mean_ms, {_percentile_case(95)} AS p95_ms
+  FROM g
+), l AS (
+  SELECT *, lag(release) OVER w AS prev_release, lag(p95_ms) OVER w AS prev_p95
+  FROM p WHERE release IS NOT NULL
+  WINDOW w AS (PARTITION BY transaction_name, environment ORDER BY release)
+)
+SELECT transaction_name, environment, release, request_count, mean_ms, p95_ms, prev_release,
+       CASE WHEN prev_p95 <> 0 THEN p95_ms / prev_p95 END AS p95_ratio
+FROM l
+UNION ALL
+SELECT transaction_name, environment, release, request_count, mean_ms, p95_ms, NULL, NULL FROM p WHERE release IS NULL
+"""
+
 _ASCII_SPACE = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
 _NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -180,6 +202,7 @@ ORACLES = {
     "gate_records": GATE_RECORDS_SQL,
     "latency_percentiles": LATENCY_PERCENTILES_SQL,
     "slowest_transactions": SLOWEST_TRANSACTIONS_SQL,
+    "release_latency_comparison": RELEASE_LATENCY_COMPARISON_SQL,
     "clean_metrics": CLEAN_METRICS_SQL,
     "clean_infra_readings": CLEAN_INFRA_READINGS_SQL,
     "metric_rollup": METRIC_ROLLUP_SQL,
