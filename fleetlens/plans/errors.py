@@ -269,3 +269,27 @@ def crash_free_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("runs"), F.sum("errored").cast("bigint").alias("errored_runs")
     )
     return per_day.withColumn("crash_free_share", 1.0 - F.col("errored_runs") / F.col("runs"))
+
+
+def top_crash_frames(spark: SparkSession, tables_dir: str, k: int = 10, policy: Policy = DEFAULT) -> DataFrame:
+    """The ``k`` most common crashing app frames per exception class.
+
+    An event's crashing app frame is the first in-app frame of its parsed
+    backtrace.  Events are counted once (copies dropped); ties go to the
+    smaller method name.  The rank filter is planned as a group limit.
+    """
+    from pyspark.sql import Window
+
+    raw = ctx.distinct_errors(_raw(spark, tables_dir))
+    frames = parse_backtrace(F.col("stack"), policy.app_image)
+    top = F.get(F.filter(frames, lambda f: f["in_app"]), 0)
+    per_event = raw.select("exception_class", "run_id", top["method"].alias("method")).filter(F.col("method").isNotNull())
+    counted = per_event.groupBy("exception_class", "method").agg(
+        F.count(F.lit(1)).alias("events"), F.count_distinct("run_id").alias("runs")
+    )
+    w = Window.partitionBy("exception_class").orderBy(F.col("events").desc(), F.col("method").asc())
+    return (
+        counted.withColumn("rank", F.row_number().over(w))
+        .filter(F.col("rank") <= k)
+        .select("exception_class", F.col("rank").cast("int"), "method", "events", "runs")
+    )

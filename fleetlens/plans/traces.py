@@ -195,3 +195,32 @@ def generalize_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct request URLs and their reductions."""
     urls = read_table(spark, tables_dir, "requests").select("url").filter(F.col("url").isNotNull()).distinct()
     return urls.select("url", strict_url(F.col("url")).alias("reduced"))
+
+
+def slow_span_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latency of kept spans per reduced name and kind: count, mean, p95 and total time.
+
+    Names are reduced to routes first so that ids do not split groups; the
+    histogram buckets add map-side, so a hot dependency costs one partial
+    row per task.
+    """
+    from fleetlens.functions import latency as L
+
+    rows = trace_rows(spark, tables_dir).select(
+        transaction_name(F.col("name")).alias("name"), "kind", "duration_ms"
+    )
+    d = F.col("duration_ms")
+    grouped = rows.groupBy("name", "kind").agg(
+        F.count(F.lit(1)).alias("spans"),
+        F.sum(d).alias("total_ms"),
+        F.greatest(F.max(d), F.lit(0.0)).alias("max_ms"),
+        *L.bucket_count_aggs(d),
+    )
+    return grouped.select(
+        "name",
+        "kind",
+        "spans",
+        (F.col("total_ms") / F.col("spans")).alias("mean_ms"),
+        L.percentile_bound(95, F.col("spans"), F.col("max_ms")).alias("p95_ms"),
+        "total_ms",
+    )
