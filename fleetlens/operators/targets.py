@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.routes import host_of
 
 # Rules are configuration; above this many, host rules are matched by a join
-# on host suffixes instead of one expression per rule.
+# on host suffixes instead of one expression per rule, and regex rules are refused.
 MAX_INLINE_RULES = 256
 
 
@@ -36,41 +36,41 @@ def match_trace_targets(requests: DataFrame, targets: DataFrame) -> DataFrame:
     A regex rule searches the lower-cased host; an invalid one matches
     nothing.  No rules allow nothing.
 
-    The rule table is collected to the driver (bounded by ``MAX_INLINE_RULES``
-    for regex rules): small rule sets become one projection with no join;
-    large host-rule sets are matched by an equi-join on host suffixes.
+    Rules are configuration.  Each kind is counted first: a small set is
+    collected, validated in the JVM and compiled into one projection with no
+    join.  A large host-rule set stays distributed and is matched by an
+    equi-join on every dot suffix of the host.  Regex rules cannot be
+    joined on a key, so more than ``MAX_INLINE_RULES`` of them is an error
+    rather than a silent cut.
     """
     spark = requests.sparkSession
     host = F.lower(host_of(F.col("url")))
     with_host = requests.select("span_id", host.alias("host"))
-    rules = targets.limit(100_000).collect()
-    host_rules = set()
-    regex_rules = []
-    for r in rules:
-        if r["rule"] is None:
-            continue
-        if r["rule_kind"] == "host":
-            t = r["rule"].lower()
-            if t.startswith("."):
-                t = t[1:]
-            if t:
-                host_rules.add(t)
-        elif r["rule_kind"] == "regex" and _valid_regex(spark, r["rule"]):
-            regex_rules.append(r["rule"])
-    if len(regex_rules) > MAX_INLINE_RULES:
-        raise ValueError(f"{len(regex_rules)} regex rules exceed the limit of {MAX_INLINE_RULES}")
     h = F.col("host")
+
+    rule = F.lower(F.col("rule"))
+    host_rules = (
+        targets.filter((F.col("rule_kind") == "host") & F.col("rule").isNotNull())
+        .select(F.regexp_replace(rule, r"\A\.", "").alias("suffix"))
+        .filter(F.col("suffix") != "")
+        .distinct()
+    )
+    regex_rules = targets.filter((F.col("rule_kind") == "regex") & F.col("rule").isNotNull()).select("rule").distinct()
+    n_regex = regex_rules.count()
+    if n_regex > MAX_INLINE_RULES:
+        raise ValueError(f"{n_regex} regex rules exceed the limit of {MAX_INLINE_RULES}")
+    valid_regexes = sorted(r["rule"] for r in regex_rules.collect() if _valid_regex(spark, r["rule"]))
     regex_match = F.lit(False)
-    for rule in regex_rules:
-        regex_match = regex_match | F.coalesce(h.rlike(rule), F.lit(False))
-    if len(host_rules) <= MAX_INLINE_RULES:
+    for pattern in valid_regexes:
+        regex_match = regex_match | F.coalesce(h.rlike(pattern), F.lit(False))
+
+    if host_rules.count() <= MAX_INLINE_RULES:
         host_match = F.lit(False)
-        for t in sorted(host_rules):
+        for t in sorted(r["suffix"] for r in host_rules.collect()):
             host_match = host_match | F.coalesce((h == t) | h.endswith("." + t), F.lit(False))
         return with_host.select("span_id", "host", (host_match | regex_match).alias("allowed"))
-    rule_df = spark.createDataFrame([(t,) for t in sorted(host_rules)], "suffix string")
-    suffixes = with_host.select("span_id", F.explode(_host_suffixes(h)).alias("suffix"))
-    hit = suffixes.join(rule_df, "suffix", "left_semi").select("span_id").distinct().withColumn("_hit", F.lit(True))
+    suffixes = with_host.filter(h.isNotNull()).select("span_id", F.explode(_host_suffixes(h)).alias("suffix"))
+    hit = suffixes.join(host_rules, "suffix", "left_semi").select("span_id").distinct().withColumn("_hit", F.lit(True))
     return with_host.join(hit, "span_id", "left").select(
         "span_id", "host", (F.coalesce(F.col("_hit"), F.lit(False)) | regex_match).alias("allowed")
     )

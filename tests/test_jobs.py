@@ -267,3 +267,29 @@ def test_with_position_numbers_rows_in_order(spark):
     rows = with_position(df, ["k"], "pos").collect()
     assert sorted(r.pos for r in rows) == list(range(1, 5001))
     assert all(r.pos == r.k + 1 for r in rows)
+
+
+@pytest.mark.parametrize("pad", [0, 300])
+def test_match_trace_targets_rules(spark, pad):
+    from fleetlens.operators import targets as TG
+
+    requests = spark.createDataFrame(
+        [("1", "https://API.Example.COM/x"), ("2", "http://badexample.com"), ("3", "/relative"), ("4", "svc.internal:8080/a"),
+         ("5", None), ("6", "https://example.com.evil.org")],
+        "span_id string, url string",
+    )
+    # Made-up rules: host rules with case and a leading dot, an empty rule, a null, a valid and an invalid regex.
+    rules = [("host", ".Example.com"), ("host", ""), ("host", None), ("regex", r"\.internal$"), ("regex", "([")]
+    rules += [("host", f"filler{i}.test") for i in range(pad)]
+    targets = spark.createDataFrame(rules, "rule_kind string, rule string")
+    got = {r.span_id: (r.host, r.allowed) for r in TG.match_trace_targets(requests, targets).collect()}
+    assert got == {
+        "1": ("api.example.com", True),
+        "2": ("badexample.com", False),
+        "3": (None, False),
+        "4": ("svc.internal", True),
+        "5": (None, False),
+        "6": ("example.com.evil.org", False),
+    }
+    empty = spark.createDataFrame([], "rule_kind string, rule string")
+    assert not any(r.allowed for r in TG.match_trace_targets(requests, empty).collect())
