@@ -20,5 +20,5 @@ def gate(df: DataFrame, kind: str, policy: Policy = DEFAULT, environment_col: st
             return df
         return df.filter(F.col("action") != F.lit("breadcrumb"))
     if not policy.kind_enabled(kind):
-        return df.limit(0)
+        return df.filter(F.lit(False))
     return df.filter(F.col(environment_col).isin(list(policy.enabled_environments)))
