@@ -13,6 +13,7 @@ from fleetlens.functions.text import utc_day
 from fleetlens.functions.users import pseudonymize_user
 from fleetlens.operators import context as ctx
 from fleetlens.operators import errors as E
+from fleetlens.operators.gating import gate
 from fleetlens.policy import DEFAULT, Policy
 from fleetlens.schemas import ERROR_EVENT, ERROR_EVENT_COLUMNS
 from fleetlens.sources import sinks
@@ -147,8 +148,7 @@ def error_events(
     raw = ctx.distinct_errors(_raw(spark, tables_dir))
     events = E.build_error_events(raw, policy)
     activity = _activity(spark, tables_dir)
-    gated = events.select("run_id", "seq")
-    base_errors = raw.join(gated, ["run_id", "seq"], "left_semi")
+    base_errors = gate(raw, "error", policy)
     users = ctx.attach_user(base_errors, activity)
     out = events.drop("user", "breadcrumbs").join(users, ["run_id", "seq"], "left")
     if with_trace:
