@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fleetlens.functions.text import let
+
 MAX_FRAMES = 500
 # index, image, 0xaddress, symbol, "+ offset".
 FRAME_LINE = r"(?U)^\s*\d+\s+(\S+)\s+0x[0-9a-fA-F]+\s+(.+?)\s+\+\s+\d+\s*$"
@@ -18,13 +20,15 @@ def parse_backtrace(stack: Column, app_image: str) -> Column:
     """
     lines = F.coalesce(stack, F.array().cast("array<string>"))
     parsed = F.filter(lines, lambda s: s.rlike(FRAME_LINE))
-    frames = F.transform(
+    return F.transform(
         F.slice(parsed, 1, MAX_FRAMES),
-        lambda s: F.struct(
-            F.regexp_extract(s, FRAME_LINE, 1).alias("file"),
-            F.lit(None).cast("int").alias("line"),
-            F.regexp_extract(s, FRAME_LINE, 2).alias("method"),
-            (F.regexp_extract(s, FRAME_LINE, 1) == F.lit(app_image)).alias("in_app"),
+        lambda s: let(
+            F.regexp_extract(s, FRAME_LINE, 1),
+            lambda image: F.struct(
+                image.alias("file"),
+                F.lit(None).cast("int").alias("line"),
+                F.regexp_extract(s, FRAME_LINE, 2).alias("method"),
+                (image == F.lit(app_image)).alias("in_app"),
+            ),
         ),
     )
-    return frames

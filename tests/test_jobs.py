@@ -293,3 +293,30 @@ def test_match_trace_targets_rules(spark, pad):
     }
     empty = spark.createDataFrame([], "rule_kind string, rule string")
     assert not any(r.allowed for r in TG.match_trace_targets(requests, empty).collect())
+
+
+def test_ingest_errors_redacts_and_attaches(spark, sf001, out_dir):
+    from fleetlens.plans import errors as PE
+
+    rows = PE.ingest_errors(spark, sf001, out_dir=out_dir).collect()
+    assert rows and len({(r.run_id, r.seq) for r in rows}) == len(rows)
+    assert all(r.environment in ("production", "staging") and r.sdk_name == "swift" for r in rows)
+    assert all(r.message_fingerprint is None for r in rows)
+    redacted = spark.createDataFrame([(r.message,) for r in rows], "m string")
+    # A redacted message may still hold harmless candidate shapes, but no email survives.
+    assert redacted.filter(F.col("m").rlike(r"[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}")).count() == 0
+    crumbs = [c for r in rows for c in (r.breadcrumbs or [])]
+    assert crumbs and all("@mail.example" not in (c.message or "") for c in crumbs)
+    assert any(r.user is not None for r in rows) and any(r.trace_id is not None for r in rows)
+
+
+def test_ingest_errors_strict_keeps_no_free_text(spark, sf001, out_dir):
+    from fleetlens.plans import errors as PE
+
+    rows = PE.ingest_errors_strict(spark, sf001, user_key="k", out_dir=out_dir).collect()
+    assert rows
+    for r in rows:
+        assert r.message is None and r.breadcrumbs is None
+        assert r.message_fingerprint is not None and len(r.message_fingerprint) == 32
+        assert r.user is None or set(json.loads(r.user)) == {"id"}
+        assert r.context is None or set(json.loads(r.context)) <= {"screen", "attempt"}
