@@ -70,3 +70,5 @@ def test_spool_from_files(spark, tmp_path):
     assert parsed == {"a": (True, "SRC-1"), "b": (False, "SRC-1")}
     signals = S.read_signal_reports(spool).collect()
     assert len(signals) == 1 and signals[0].exception_class == "Signal: Segmentation fault"
+    assert S.read_report_files(spark, str(tmp_path / "reports")).count() == 2
+    assert S.read_signal_files(spark, str(tmp_path / "reports")).count() == 1
