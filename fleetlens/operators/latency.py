@@ -140,3 +140,34 @@ def release_latency_comparison(buckets: DataFrame) -> DataFrame:
         prev_release.alias("prev_release"),
         F.when(prev_p95 != 0, F.col("p95_ms") / prev_p95).alias("p95_ratio"),
     )
+
+
+def rollup_samples(samples: DataFrame, dims: Sequence[str] = ("environment", "transaction_name")) -> DataFrame:
+    """Samples merged at every prefix of ``dims``, from the finest level up to the grand total.
+
+    A ``rollup`` adds subtotal rows in one aggregation; ``level`` counts the
+    dimensions kept (a rolled-up dimension is null there, which
+    ``grouping_id`` distinguishes from a null value).
+    """
+    if "histogram" in samples.columns and L.BUCKET_COLUMNS[0] not in samples.columns:
+        samples = samples.select("*", *L.histogram_columns(F.col("histogram")))
+    rolled = samples.rollup(*dims).agg(
+        F.grouping_id().alias("_gid"),
+        F.min("period_started_at").alias("period_started_at"),
+        F.max("period_ended_at").alias("period_ended_at"),
+        F.sum("request_count").cast("bigint").alias("request_count"),
+        F.sum("duration_sum_ms").alias("duration_sum_ms"),
+        F.max("max_duration_ms").alias("max_duration_ms"),
+        *[F.sum(c).cast("bigint").alias(c) for c in L.BUCKET_COLUMNS],
+    )
+    level = F.lit(len(dims)) - F.expr("bit_count(_gid)")
+    return rolled.select(
+        *dims,
+        level.cast("int").alias("level"),
+        "period_started_at",
+        "period_ended_at",
+        "request_count",
+        "duration_sum_ms",
+        "max_duration_ms",
+        L.histogram_map().alias("histogram"),
+    )

@@ -320,3 +320,19 @@ def test_ingest_errors_strict_keeps_no_free_text(spark, sf001, out_dir):
         assert r.message_fingerprint is not None and len(r.message_fingerprint) == 32
         assert r.user is None or set(json.loads(r.user)) == {"id"}
         assert r.context is None or set(json.loads(r.context)) <= {"screen", "attempt"}
+
+
+def test_rollup_subtotals_add_up(spark, sf001):
+    from fleetlens.sources.tables import read_table
+
+    buckets = LAT.sample_buckets(read_table(spark, sf001, "timings"))
+    rolled = LAT.rollup_samples(buckets, ("environment", "transaction_name")).collect()
+    total = [r for r in rolled if r.level == 0]
+    per_env = [r for r in rolled if r.level == 1]
+    finest = [r for r in rolled if r.level == 2]
+    assert len(total) == 1
+    assert total[0].request_count == sum(r.request_count for r in per_env) == sum(r.request_count for r in finest)
+    for env in per_env:
+        rows = [r for r in finest if r.environment == env.environment]
+        assert env.request_count == sum(r.request_count for r in rows)
+        assert sum(env.histogram.values()) == env.request_count
