@@ -11,20 +11,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 FINGERPRINT_LENGTH = 32
-_WORD = "A-Za-z0-9_"
 # Replacements, applied in this order.  The email pattern starts a match only
 # at the start of a token or where the previous match ended, and its local
 # part is possessive, which finds the same emails in linear time.
 NORMALIZE_STEPS = (
     (r"(?:\G|(?<![a-zA-Z0-9._%+-]))[a-zA-Z0-9._%+-]++@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}", "<email>"),
     (r'"[^"\r\n]*"', "<str>"),
-    (rf"(?<![{_WORD}])'[^'\r\n]*'(?![{_WORD}])", "<str>"),
+    (r"(?<![A-Za-z0-9_])'[^'\r\n]*'(?![A-Za-z0-9_])", "<str>"),
     (r"0x[0-9a-fA-F]{4,}", "0x"),
-    (
-        rf"(?<![{_WORD}])[0-9a-fA-F]{{8}}-[0-9a-fA-F]{{4}}-[0-9a-fA-F]{{4}}-[0-9a-fA-F]{{4}}-[0-9a-fA-F]{{12}}(?![{_WORD}])",
-        "<uuid>",
-    ),
-    (rf"(?<![{_WORD}])[0-9]++(?![{_WORD}])", "<n>"),
+    (r"(?<![A-Za-z0-9_])[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}(?![A-Za-z0-9_])", "<uuid>"),
+    (r"(?<![A-Za-z0-9_])[0-9]++(?![A-Za-z0-9_])", "<n>"),
 )
 VALID_FINGERPRINT = r"\A[0-9a-fA-F]{32}\z"
 
