@@ -336,3 +336,30 @@ def test_rollup_subtotals_add_up(spark, sf001):
         rows = [r for r in finest if r.environment == env.environment]
         assert env.request_count == sum(r.request_count for r in rows)
         assert sum(env.histogram.values()) == env.request_count
+
+
+REQUEST_SCHEMA = "trace_id string, span_id string, method string, url string, status int, traceparent string, started_at timestamp, duration_ms double"
+
+
+def test_http_spans_and_host_latency(spark):
+    from fleetlens.operators import traces as TR
+
+    # Made-up request log rows.
+    rows = [
+        ("t1", "s1", "post", "https://user:pw@API.shop.example:443/v1/cart?x=1", 201, None, ts(0), 1.005),
+        ("t1", "s2", None, "/relative/path", 503, None, ts(1), 60.0),
+        (None, "s3", "GET", "http://localhost:8080/health", 0, None, ts(2), 120.0),
+        ("t2", "s4", "GET", None, None, "00-keep-this-01", ts(3), 50.0),
+    ]
+    df = spark.createDataFrame(rows, REQUEST_SCHEMA)
+    spans = {r.span_id: r for r in TR.http_spans(df).collect()}
+    assert spans["s1"].name == "POST API.shop.example" and spans["s1"].duration_ms == 1.0
+    assert spans["s1"].traceparent == "00-t1-s1-01" and spans["s1"].kind == "http"
+    assert spans["s2"].name == "GET unknown host"
+    assert spans["s3"].name == "GET localhost" and spans["s3"].traceparent is None
+    assert spans["s4"].traceparent == "00-keep-this-01"
+    hosts = {(r.host, r.method): r for r in TR.host_latency(df).collect()}
+    unknown = hosts[("unknown host", "GET")]
+    assert unknown.requests == 2 and unknown.failed == 1 and unknown.histogram == {"50": 1, "100": 1}
+    assert hosts[("localhost", "GET")].failed == 1
+    assert hosts[("API.shop.example", "POST")].failed == 0
