@@ -363,3 +363,24 @@ def test_http_spans_and_host_latency(spark):
     assert unknown.requests == 2 and unknown.failed == 1 and unknown.histogram == {"50": 1, "100": 1}
     assert hosts[("localhost", "GET")].failed == 1
     assert hosts[("API.shop.example", "POST")].failed == 0
+
+
+def test_plan_invariants_on_landed_tables(spark, sf001):
+    import re
+
+    from fleetlens.plans import errors as PE
+    from fleetlens.plans import traces as PT
+
+    hashed = PE.pseudonymize_users(spark, sf001).collect()
+    assert hashed and all(r.hashed_id is None or re.fullmatch(r"h1:[0-9a-f]{32}", r.hashed_id) for r in hashed)
+    assert any(r.hashed_id is None for r in hashed) and any(r.hashed_id for r in hashed)
+    routes = PT.generalize_paths(spark, sf001).collect()
+    assert len({r.path for r in routes}) == len(routes)
+    for r in routes:
+        assert r.route.startswith("/")
+        templated = re.search(r"(^|/)(:.|\*|\{.+\}|<.+>|\[.+\])", r.route)
+        assert templated or not re.search(r"[0-9]", r.route), r
+    urls = PT.generalize_urls(spark, sf001).collect()
+    assert all("?" not in r.reduced and "#" not in r.reduced for r in urls if r.reduced)
+    fingerprints = PE.fingerprint_messages(spark, sf001).collect()
+    assert all(re.fullmatch(r"[0-9a-f]{32}", r.fingerprint) for r in fingerprints)
