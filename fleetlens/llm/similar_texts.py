@@ -46,7 +46,7 @@ class Forest:
     #: Signature bytes kept to tell likely pairs from chance neighbours in a trie.
     sketch: int = 64
     #: Texts of one group that a task compares at once.
-    block: int = 2048
+    block: int = 512
 
     def prefix(self) -> int:
         """The longest prefix that finds pairs at the threshold with the target recall."""
