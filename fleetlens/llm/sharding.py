@@ -18,13 +18,17 @@ from fleetlens.sources.tables import read_table
 ROUNDS = 5
 
 
-def _settle_round(state: DataFrame, shards: int, quota: float, round_number: int) -> DataFrame:
-    """Let linked documents, (id, link, shard), follow their neighbours once."""
+def _majorities(state: DataFrame) -> DataFrame:
+    """Each link's commonest shard, how many are there, and how many share the link."""
     there = state.groupBy("link", "shard").agg(F.count("id").alias("n"))
-    best = there.groupBy("link").agg(
+    return there.groupBy("link").agg(
         F.max_by("shard", F.struct("n", "shard")).alias("to"), F.max("n").alias("n"), F.sum("n").alias("size")
     )
-    wishes = state.join(best, "link")
+
+
+def _settle_round(state: DataFrame, shards: int, quota: float, round_number: int) -> DataFrame:
+    """Let linked documents, (id, link, shard), follow their neighbours once."""
+    wishes = state.join(_majorities(state), "link")
     pull = F.struct("n", "to", "link", "size")
     wishes = wishes.groupBy("id").agg(F.max("shard").alias("shard"), F.max(pull).alias("pull"))
     wishes = wishes.select("id", "shard", "pull.to", "pull.link", "pull.size")
@@ -61,6 +65,8 @@ def assign_shards(docs: DataFrame, links: DataFrame, shards: int, rounds: int =
         if linked.join(before, ["id", "shard"], "left_anti").isEmpty():
             break
     homes = linked.join(links.groupBy("id").agg(F.min("link").alias("link")), "id")
+    # Who was kept out by a quota joins its group again; borders make room.
+    homes = homes.join(_majorities(homes), "link").select("id", "link", F.col("to").alias("shard"))
     placed = docs.join(homes, "id", "left").withColumn("shard", F.coalesce("shard", start))
     placed = with_position(placed, ["shard", "link", "id"])
     place = F.col("position") - 1
