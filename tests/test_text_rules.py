@@ -157,11 +157,11 @@ def test_mask_sql_cuts_long_results(spark):
 @pytest.mark.parametrize(
     "sql,operation,procedures,relations",
     [
-        ("EXEC dbo.sp_refund_order @id = ?", "EXEC", ["dbo.sp_refund_order"], []),
+        ("PERFORM stock.recount(?)", None, ["stock.recount"], []),
         ("SELECT a FROM users u JOIN orders o ON u.id = o.uid", "SELECT", [], ["users", "orders"]),
         ("INSERT INTO audit_log VALUES (?)", "INSERT", [], ["audit_log"]),
         ("SELECT * FROM get_items(?)", "SELECT", ["get_items"], []),
-        ("SELECT refresh_cache(?)", "SELECT", ["refresh_cache"], []),
+        ("select close_ledger(?)", "SELECT", ["close_ledger"], []),
         ("SELECT count(*) FROM t", "SELECT", [], ["t"]),
         ("SELECT EXTRACT(YEAR FROM ts) FROM events", "SELECT", [], ["events"]),
         ("WITH r AS (SELECT 1) SELECT * FROM r, s", "WITH", [], ["r"]),
