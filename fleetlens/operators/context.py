@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.operators.intervals import interval_bins, point_bins
 from fleetlens.schemas import CRUMB
 
 _EMPTY_USER = r"(?U)\A\s*\{\s*\}\s*\z"
@@ -190,8 +191,8 @@ def attach_breadcrumbs(
 def attach_trace(errors: DataFrame, spans: DataFrame, bin_seconds: int = 300) -> DataFrame:
     """Each error's trace: its explicit id, else the innermost root span open on its thread.
 
-    Root spans are joined on (run, thread, time bin), each root listed in
-    every bin its interval touches, so an error only meets roots that can
+    Root spans are joined on (run, thread, time bin), each root listed in two
+    bins at most, however long it lasts, so an error only meets roots that can
     contain it; the latest-starting container wins, ties by greater trace id.
     """
     bin_us = bin_seconds * 1_000_000
@@ -202,18 +203,10 @@ def attach_trace(errors: DataFrame, spans: DataFrame, bin_seconds: int = 300) ->
         F.unix_micros("started_at").alias("start_us"),
         (F.unix_micros("started_at") + F.col("duration_ms") * 1000.0).alias("end_us"),
     )
-    roots = roots.withColumn(
-        "bin",
-        F.explode(
-            F.sequence(
-                F.floor(F.col("start_us") / F.lit(bin_us)),
-                F.greatest(F.floor(F.col("end_us") / F.lit(bin_us)), F.floor(F.col("start_us") / F.lit(bin_us))),
-            )
-        ),
-    )
+    roots = roots.withColumn("bin", F.explode(interval_bins(F.col("start_us"), F.col("end_us"), bin_us)))
     looking = errors.filter(F.col("trace_id").isNull()).select(
         "run_id", "seq", "thread_id", F.unix_micros("occurred_at").alias("at_us")
-    ).withColumn("bin", F.floor(F.col("at_us") / F.lit(bin_us)))
+    ).withColumn("bin", F.explode(point_bins(F.col("at_us"), bin_us)))
     matched = (
         looking.join(roots, ["run_id", "thread_id", "bin"])
         .filter((F.col("start_us") <= F.col("at_us")) & (F.col("at_us") <= F.col("end_us")))

@@ -7,11 +7,6 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.routes import host_of
 
-# Rules are configuration; above this many, host rules are matched by a join
-# on host suffixes instead of one expression per rule, and regex rules are refused.
-MAX_INLINE_RULES = 256
-
-
 def _valid_regex(spark, pattern: str) -> bool:
     try:
         spark.sparkContext._jvm.java.util.regex.Pattern.compile(pattern)
@@ -28,49 +23,34 @@ def _host_suffixes(host: F.Column) -> F.Column:
     )
 
 
-def match_trace_targets(requests: DataFrame, targets: DataFrame) -> DataFrame:
+def match_trace_targets(requests: DataFrame, targets: DataFrame | None = None) -> DataFrame:
     """Per request: its lower-cased host and whether any rule allows trace headers to it.
 
     A host rule matches the host or any subdomain of it on a dot boundary,
     ignoring case and one leading dot; an empty host rule matches nothing.
     A regex rule searches the lower-cased host; an invalid one matches
-    nothing.  No rules allow nothing.
+    nothing.  An empty rule table allows nothing; without a table every host
+    is allowed.
 
-    Rules are configuration.  Each kind is counted first: a small set is
-    collected, validated in the JVM and compiled into one projection with no
-    join.  A large host-rule set stays distributed and is matched by an
-    equi-join on every dot suffix of the host.  Regex rules cannot be
-    joined on a key, so more than ``MAX_INLINE_RULES`` of them is an error
-    rather than a silent cut.
+    Each distinct host is judged once, whatever the number of rules: host
+    rules meet its dot suffixes in a join, and regex rules, which are
+    configuration and checked in the JVM, are tried on it in turn.
     """
     spark = requests.sparkSession
-    host = F.lower(host_of(F.col("url")))
-    with_host = requests.select("span_id", host.alias("host"))
-    h = F.col("host")
-
-    rule = F.lower(F.col("rule"))
-    host_rules = (
-        targets.filter((F.col("rule_kind") == "host") & F.col("rule").isNotNull())
-        .select(F.regexp_replace(rule, r"\A\.", "").alias("suffix"))
-        .filter(F.col("suffix") != "")
-        .distinct()
-    )
-    regex_rules = targets.filter((F.col("rule_kind") == "regex") & F.col("rule").isNotNull()).select("rule").distinct()
-    n_regex = regex_rules.count()
-    if n_regex > MAX_INLINE_RULES:
-        raise ValueError(f"{n_regex} regex rules exceed the limit of {MAX_INLINE_RULES}")
-    valid_regexes = sorted(r["rule"] for r in regex_rules.collect() if _valid_regex(spark, r["rule"]))
-    regex_match = F.lit(False)
-    for pattern in valid_regexes:
-        regex_match = regex_match | F.coalesce(h.rlike(pattern), F.lit(False))
-
-    if host_rules.count() <= MAX_INLINE_RULES:
-        host_match = F.lit(False)
-        for t in sorted(r["suffix"] for r in host_rules.collect()):
-            host_match = host_match | F.coalesce((h == t) | h.endswith("." + t), F.lit(False))
-        return with_host.select("span_id", "host", (host_match | regex_match).alias("allowed"))
-    suffixes = with_host.filter(h.isNotNull()).select("span_id", F.explode(_host_suffixes(h)).alias("suffix"))
-    hit = suffixes.join(host_rules, "suffix", "left_semi").select("span_id").distinct().withColumn("_hit", F.lit(True))
-    return with_host.join(hit, "span_id", "left").select(
-        "span_id", "host", (F.coalesce(F.col("_hit"), F.lit(False)) | regex_match).alias("allowed")
-    )
+    with_host = requests.select("span_id", F.lower(host_of(F.col("url"))).alias("host"))
+    if targets is None:
+        return with_host.select("span_id", "host", F.col("host").isNotNull().alias("allowed"))
+
+    rules = targets.filter(F.col("rule").isNotNull())
+    host_rules = rules.filter(F.col("rule_kind") == "host").select(F.regexp_replace(F.lower("rule"), r"\A\.", "").alias("suffix"))
+    regex_rules = rules.filter(F.col("rule_kind") == "regex").select("rule").distinct().collect()
+    patterns = sorted(r["rule"] for r in regex_rules if _valid_regex(spark, r["rule"]))
+
+    hosts = with_host.select("host").dropna().distinct()
+    suffixes = hosts.select("host", F.explode(_host_suffixes(F.col("host"))).alias("suffix")).filter("suffix != ''")
+    allowed = suffixes.join(host_rules, "suffix", "left_semi").select("host")
+    if patterns:
+        any_pattern = F.exists(F.lit(patterns), lambda p: F.rlike(F.col("host"), p))
+        allowed = allowed.union(hosts.filter(any_pattern))
+    allowed = allowed.distinct().withColumn("allowed", F.lit(True))
+    return with_host.join(allowed, "host", "left").select("span_id", "host", F.coalesce("allowed", F.lit(False)).alias("allowed"))

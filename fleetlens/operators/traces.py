@@ -13,6 +13,7 @@ from fleetlens.functions import latency as L
 from fleetlens.functions.routes import host_of, span_name
 from fleetlens.functions.sqltext import mask_sql
 from fleetlens.functions.text import is_blank, utrim
+from fleetlens.operators.intervals import interval_bins, point_bins
 
 # Span kinds kept as they are; anything else is "other".
 SPAN_KINDS = ("controller", "service", "database", "redis", "http", "job")
@@ -34,9 +35,9 @@ def keep_slow_traces(spans: DataFrame, threshold_ms: float = 1000.0) -> DataFram
 def assign_span_parents(spans: DataFrame, bin_seconds: int = 10) -> DataFrame:
     """Each span's parent: the innermost open scoped span on its trace and thread, else the root.
 
-    Containers are joined on (trace, thread, start bin), each listed in the
-    bins its interval covers, so a span only meets scoped spans that can
-    contain its start.  The latest-starting container wins (ties: the
+    Containers are joined on (trace, thread, time bin), each listed in two bins
+    at most, so a span only meets scoped spans that can contain its start and
+    a span of any length, even an infinite one, costs no more than others.  The latest-starting container wins (ties: the
     shorter, then the greater id).
     """
     bin_us = bin_seconds * 1_000_000
@@ -58,11 +59,8 @@ def assign_span_parents(spans: DataFrame, bin_seconds: int = 10) -> DataFrame:
         F.col("end_us").alias("c_end"),
         F.col("duration_ms").alias("c_ms"),
     )
-    first_bin = F.floor(F.col("c_start") / F.lit(bin_us))
-    containers = containers.withColumn(
-        "bin", F.explode(F.sequence(first_bin, F.greatest(first_bin, F.floor(F.col("c_end") / F.lit(bin_us)))))
-    )
-    children = timed.filter(~F.col("is_root")).withColumn("bin", F.floor(F.col("start_us") / F.lit(bin_us)))
+    containers = containers.withColumn("bin", F.explode(interval_bins(F.col("c_start"), F.col("c_end"), bin_us)))
+    children = timed.filter(~F.col("is_root")).withColumn("bin", F.explode(point_bins(F.col("start_us"), bin_us)))
     contained = (
         children.join(containers, ["trace_id", "thread_id", "bin"])
         .filter(

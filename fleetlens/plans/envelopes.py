@@ -17,7 +17,7 @@ from fleetlens.sources.tables import read_table
 def _exports(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     metric_rows = M.metric_records(read_table(spark, tables_dir, "metrics"))
     return {
-        "samples": performance.performance_samples(spark, tables_dir),
+        "samples": performance.delivered_samples(spark, tables_dir),
         "metrics": metric_rows.filter(F.col("kind") == "custom"),
         "infrastructure": metric_rows.filter(F.col("kind") == "infrastructure"),
         "spans": traces.trace_rows(spark, tables_dir),

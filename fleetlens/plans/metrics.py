@@ -23,9 +23,13 @@ def clean_infra_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_metrics(
     spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT, out_dir: str | None = None
 ) -> DataFrame:
-    """Validate both metric kinds and append them, unaggregated, to a new metrics table."""
+    """Validate both metric kinds and append them, unaggregated, to the metrics table.
+
+    The table lies under ``out_dir`` and is added to on every run; without
+    ``out_dir`` each run starts a new one.
+    """
     rows = M.metric_records(read_table(spark, tables_dir, "metrics"), policy)
-    path = sinks.fresh_path(spark, "metrics", out_dir)
+    path = sinks.lasting_path(spark, "metrics", out_dir)
     sinks.append_table(rows, path)
     return spark.read.schema(rows.schema).parquet(path).select(*M.METRIC_TABLE_COLUMNS)
 

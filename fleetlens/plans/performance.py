@@ -55,11 +55,18 @@ def release_latency_comparison(spark: SparkSession, tables_dir: str) -> DataFram
     return lat.release_latency_comparison(lat.sample_buckets(_timings(spark, tables_dir)))
 
 
-def _ingest(spark, tables_dir, policy, name, out_dir, strict_names: bool):
+def delivered_samples(
+    spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT, strict_names: bool = False
+) -> DataFrame:
+    """Samples of enabled environments in which a timing that was delivered twice counts once."""
     timings = gate(_timings(spark, tables_dir), "performance", policy).dropDuplicates()
     if strict_names:
         timings = timings.withColumn("transaction_name", transaction_name(F.col("transaction_name")))
-    samples = lat.performance_samples(timings, policy).select(*SAMPLE_COLUMNS)
+    return lat.performance_samples(timings, policy).select(*SAMPLE_COLUMNS)
+
+
+def _ingest(spark, tables_dir, policy, name, out_dir, strict_names: bool):
+    samples = delivered_samples(spark, tables_dir, policy, strict_names)
     path = sinks.table_path(spark, name, tables_dir, out_dir)
     stored = samples.withColumn("date", utc_day(F.col("period_started_at")))
     return sinks.write_partitioned(stored, path, ["environment", "date"]).select(*SAMPLE_COLUMNS)

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     # Times are compared and bucketed in UTC.
     "spark.sql.session.timeZone": "UTC",
+    # Devices repeat keys in JSON objects at times; the last one counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Runtime re-planning: coalesce small shuffles, split skewed join partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -93,8 +93,9 @@ def envelope_bodies(df: DataFrame, kind: str, max_rows: int = 1000) -> DataFrame
             ts = F.unix_seconds("recorded_at")
             df = df.withColumn("_minute", ts - F.pmod(ts, F.lit(60)))
         order = [F.col(f.name) for f in schema.fields if f.dataType != HISTOGRAM and not isinstance(f.dataType, T.MapType)]
-        w = Window.partitionBy(*batch_cols).orderBy(*order)
-        chunked = df.withColumn("_chunk", F.floor((F.row_number().over(w) - 1) / F.lit(max_rows)))
+        # Each task numbers its own rows, so a busy minute is never in one place.
+        chunked = df.sortWithinPartitions(*batch_cols, *order).withColumn("_chunk", F.monotonically_increasing_id())
+        chunked = chunked.withColumn("_chunk", F.floor(F.col("_chunk") / F.lit(max_rows)))
         grouped = chunked.groupBy(*batch_cols, "_chunk").agg(F.collect_list(_record(chunked, schema)).alias("records"))
         body = F.to_json(F.struct(F.col("records").alias(key)), {"timestampFormat": fmt})
         return grouped.select(body.alias("body"))

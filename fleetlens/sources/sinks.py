@@ -38,6 +38,17 @@ def fresh_path(spark: SparkSession, name: str, out_dir: str | None = None) -> st
     return os.path.join(output_root(spark, out_dir), "runs", uuid.uuid4().hex, name)
 
 
+def lasting_path(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
+    """``<out_dir>/<name>``, the same on every run; a new location without ``out_dir``."""
+    return os.path.join(out_dir, name) if out_dir else fresh_path(spark, name)
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table lies at ``path``, on any file system that Spark reads."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
 def write_partitioned(
     df: DataFrame, path: str, partition_cols: list[str], schema: T.StructType | None = None
 ) -> DataFrame:
