@@ -24,7 +24,9 @@ def build_error_events(raw: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
     Frames come from the stack lines, SQL object names from the masked
     failing statement, and the message and context are redacted.  The user
     and trace id are copied unredacted; breadcrumbs and the fingerprint are
-    left for later stages.
+    left for later stages.  With ``capture_sql_statement`` on, each event also
+    carries its masked and redacted failing statement; never under strict
+    privacy.
     """
     events = gate(raw, "error", policy)
     message = F.coalesce(F.col("message"), F.lit(""))
@@ -38,6 +40,10 @@ def build_error_events(raw: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
         objects = sq.sql_objects(sq.mask_sql(statement))
     else:
         objects = F.lit(None).cast(SQL_OBJECTS)
+    statements = []
+    if policy.capture_sql_statement and not policy.strict_privacy:
+        events = events.withColumn("masked_statement", sq.mask_sql(sq.find_sql(F.col("message"), F.col("causes"))))
+        statements = [red.redact_text(F.col("masked_statement")).alias("sql_statement")]
     return events.select(
         "source_id",
         "run_id",
@@ -56,6 +62,7 @@ def build_error_events(raw: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
         "trace_id",
         F.lit(None).cast("string").alias("message_fingerprint"),
         F.lit(policy.sdk_name).alias("sdk_name"),
+        *statements,
     )
 
 
@@ -142,6 +149,79 @@ def new_issues_by_release(keyed: DataFrame) -> DataFrame:
     )
 
 
+def returning_issues(keyed: DataFrame) -> DataFrame:
+    """Releases in which an issue has events again after a release or more without any.
+
+    An environment's releases follow each other by their first event.  Both
+    windows run over aggregates: an environment's releases, and an issue's.
+    """
+    released = keyed.filter(F.col("release").isNotNull())
+    issue = ["exception_class", "fingerprint", "environment"]
+    in_order = Window.partitionBy("environment").orderBy("first_at", "release")
+    releases = (
+        released.groupBy("environment", "release")
+        .agg(F.min("occurred_at").alias("first_at"))
+        .select("environment", "release", F.row_number().over(in_order).alias("position"))
+    )
+    seen = released.groupBy(*issue, "release").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.min("occurred_at").alias("first_seen"),
+        F.max("occurred_at").alias("last_seen"),
+    )
+    before = Window.partitionBy(*issue).orderBy("position")
+    return (
+        seen.join(releases, ["environment", "release"])
+        .withColumn("last_release", F.lag("release").over(before))
+        .withColumn("last_position", F.lag("position").over(before))
+        .filter(F.col("last_position") < F.col("position") - 1)
+        .select(*issue, "release", "last_release", "events", "first_seen", "last_seen")
+    )
+
+
+def failing_statements(events: DataFrame) -> DataFrame:
+    """Events and runs per masked failing statement and exception class.
+
+    Events without a statement form groups that count none; filtering those
+    after the aggregate keeps the redaction out of the scan's filter.
+    """
+    grouped = events.groupBy("sql_statement", "exception_class").agg(
+        F.count("sql_statement").alias("events"),
+        F.count_distinct("run_id").alias("runs"),
+        F.min("occurred_at").alias("first_seen"),
+        F.max("occurred_at").alias("last_seen"),
+    )
+    return grouped.filter("events > 0")
+
+
+def error_precursors(events: DataFrame) -> DataFrame:
+    """How much more often a breadcrumb precedes one class of errors than errors in general.
+
+    A step is a breadcrumb's category and message template, counted once per
+    error.  ``lift`` is its share among the class's errors over its share
+    among all errors.
+    """
+    step = F.transform(
+        "breadcrumbs",
+        lambda c: F.struct(
+            c["category"].alias("category"),
+            fp.normalize_message(F.coalesce(c["message"], F.lit(""))).alias("template"),
+        ),
+    )
+    class_errors = events.groupBy("exception_class").agg(F.count(F.lit(1)).alias("class_errors"))
+    classes = class_errors.withColumn("all_errors", F.sum("class_errors").over(Window.partitionBy()))
+    per_class = (
+        events.select("exception_class", F.explode(F.array_distinct(step)).alias("step"))
+        .groupBy("exception_class", "step.category", "step.template")
+        .agg(F.count(F.lit(1)).alias("errors"))
+        .withColumn("step_errors", F.sum("errors").over(Window.partitionBy("category", "template")))
+    )
+    share = F.col("errors") / F.col("class_errors")
+    return per_class.join(classes, "exception_class").select(
+        "exception_class", "category", "template", "errors", "class_errors",
+        (share / (F.col("step_errors") / F.col("all_errors"))).alias("lift"),
+    )
+
+
 def redaction_audit(texts: DataFrame) -> DataFrame:
     """Redaction markers per release, column and label: total markers and rows with one.
 
@@ -166,5 +246,8 @@ __all__ = [
     "group_issues",
     "top_issues",
     "new_issues_by_release",
+    "returning_issues",
+    "failing_statements",
+    "error_precursors",
     "redaction_audit",
 ]

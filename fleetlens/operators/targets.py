@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.routes import host_of
 
+
 def _valid_regex(spark, pattern: str) -> bool:
     try:
         spark.sparkContext._jvm.java.util.regex.Pattern.compile(pattern)
@@ -24,7 +25,26 @@ def _host_suffixes(host: F.Column) -> F.Column:
 
 
 def match_trace_targets(requests: DataFrame, targets: DataFrame | None = None) -> DataFrame:
-    """Per request: its lower-cased host and whether any rule allows trace headers to it.
+    """Per request: its lower-cased host and whether any rule allows trace headers to it."""
+    return with_trace_targets(requests, targets).select("span_id", "host", "allowed")
+
+
+def trace_id_exposure(requests: DataFrame, targets: DataFrame) -> DataFrame:
+    """Per host: requests that carry trace ids without a rule table and with ``targets``.
+
+    A request that already has a traceparent is never changed.
+    """
+    gets_header = F.col("trace_id").isNotNull() & F.col("traceparent").isNull()
+    return with_trace_targets(requests, targets).groupBy("host").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("traceparent").isNotNull()).alias("preset"),
+        F.count_if(gets_header).alias("without_list"),
+        F.count_if(gets_header & F.col("allowed")).alias("with_list"),
+    )
+
+
+def with_trace_targets(requests: DataFrame, targets: DataFrame | None = None) -> DataFrame:
+    """Requests with their lower-cased ``host`` and whether a rule has it ``allowed``.
 
     A host rule matches the host or any subdomain of it on a dot boundary,
     ignoring case and one leading dot; an empty host rule matches nothing.
@@ -37,9 +57,9 @@ def match_trace_targets(requests: DataFrame, targets: DataFrame | None = None) -
     configuration and checked in the JVM, are tried on it in turn.
     """
     spark = requests.sparkSession
-    with_host = requests.select("span_id", F.lower(host_of(F.col("url"))).alias("host"))
+    with_host = requests.withColumn("host", F.lower(host_of(F.col("url"))))
     if targets is None:
-        return with_host.select("span_id", "host", F.col("host").isNotNull().alias("allowed"))
+        return with_host.withColumn("allowed", F.col("host").isNotNull())
 
     rules = targets.filter(F.col("rule").isNotNull())
     host_rules = rules.filter(F.col("rule_kind") == "host").select(F.regexp_replace(F.lower("rule"), r"\A\.", "").alias("suffix"))
@@ -53,4 +73,4 @@ def match_trace_targets(requests: DataFrame, targets: DataFrame | None = None) -
         any_pattern = F.exists(F.lit(patterns), lambda p: F.rlike(F.col("host"), p))
         allowed = allowed.union(hosts.filter(any_pattern))
     allowed = allowed.distinct().withColumn("allowed", F.lit(True))
-    return with_host.join(allowed, "host", "left").select("span_id", "host", F.coalesce("allowed", F.lit(False)).alias("allowed"))
+    return with_host.join(allowed, "host", "left").withColumn("allowed", F.coalesce("allowed", F.lit(False)))

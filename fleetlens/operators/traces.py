@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions import latency as L
-from fleetlens.functions.routes import host_of, span_name
+from fleetlens.functions.routes import host_of, span_name, transaction_name
 from fleetlens.functions.sqltext import mask_sql
 from fleetlens.functions.text import is_blank, utrim
 from fleetlens.operators.intervals import interval_bins, point_bins
@@ -19,6 +19,8 @@ from fleetlens.operators.intervals import interval_bins, point_bins
 SPAN_KINDS = ("controller", "service", "database", "redis", "http", "job")
 STRICT_DATA_KEYS = ("db.statement", "db.system")
 _DATA = "map<string,string>"
+# Longest time a span can cover, about 3,000 years: sums of it stay within 64 bits.
+MAX_SPAN_US = 1e17
 
 
 def round_ms(ms: F.Column) -> F.Column:
@@ -208,6 +210,66 @@ def span_tree(spans: DataFrame) -> DataFrame:
     )
 
 
+def _root_names(spans: DataFrame) -> DataFrame:
+    """Reduced root name of each trace."""
+    return spans.filter("is_root").groupBy("trace_id").agg(transaction_name(F.min("name")).alias("root_name"))
+
+
+def repeated_statements(spans: DataFrame, min_repeats: int = 5) -> DataFrame:
+    """Statements that traces run at least ``min_repeats`` times under one parent.
+
+    ``spans`` are normalised.  Such a burst often stands where one query would do.
+    """
+    statement = F.col("data")["db.statement"]
+    bursts = (
+        spans.filter((F.col("kind") == "database") & statement.isNotNull())
+        .groupBy("trace_id", "parent_span_id", F.col("data")["db.system"].alias("db_system"), statement.alias("statement"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("duration_ms").alias("ms"))
+        .filter(F.col("n") >= min_repeats)
+    )
+    return bursts.join(_root_names(spans), "trace_id", "left").groupBy("root_name", "db_system", "statement").agg(
+        F.count_distinct("trace_id").alias("traces"),
+        F.count(F.lit(1)).alias("bursts"),
+        F.sum("n").alias("spans"),
+        F.max("n").alias("largest"),
+        F.sum("ms").alias("total_ms"),
+    )
+
+
+def time_breakdown(spans: DataFrame) -> DataFrame:
+    """Own time of spans, without their children's, per root name, span name and kind.
+
+    Children are cut to their parent's time.  In order of their start, each
+    takes off only what reaches beyond all earlier ones, so overlaps count
+    once.  Durations that are negative or not finite cover nothing.
+    """
+    ms = F.col("duration_ms")
+    finite = (ms > 0) & (ms < float("inf"))
+    length = F.when(finite, F.round(F.least(ms * 1000, F.lit(MAX_SPAN_US))).cast("bigint")).otherwise(F.lit(0).cast("bigint"))
+    start = F.unix_micros("started_at")
+    timed = spans.select(
+        "trace_id", "span_id", "parent_span_id", "name", "kind", start.alias("start"), (start + length).alias("end")
+    )
+    parents = timed.select("trace_id", F.col("span_id").alias("parent_span_id"), F.col("start").alias("from"), F.col("end").alias("to"))
+    cut = timed.join(parents, ["trace_id", "parent_span_id"]).select(
+        "trace_id", "parent_span_id", F.greatest("start", "from").alias("start"), F.least("end", "to").alias("end")
+    ).filter("start < end")
+    earlier = Window.partitionBy("trace_id", "parent_span_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    fresh = F.col("end") - F.greatest("start", F.coalesce(F.max("end").over(earlier), F.col("start")))
+    covered = (
+        cut.withColumn("fresh", F.greatest(fresh, F.lit(0)))
+        .groupBy("trace_id", F.col("parent_span_id").alias("span_id"))
+        .agg(F.sum("fresh").alias("covered"))
+    )
+    own = F.col("end") - F.col("start") - F.coalesce("covered", F.lit(0))
+    return (
+        timed.join(covered, ["trace_id", "span_id"], "left")
+        .join(_root_names(spans), "trace_id", "left")
+        .groupBy("root_name", transaction_name(F.col("name")).alias("name"), "kind")
+        .agg(F.count(F.lit(1)).alias("spans"), F.sum(own).alias("own_us"))
+    )
+
+
 def trace_summary(spans: DataFrame, error_counts: DataFrame) -> DataFrame:
     """Per trace: root name and duration, span counts by kind, database and http time, linked errors."""
     is_db = F.col("kind") == "database"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -165,16 +167,21 @@ def error_events(
         out = out.join(crumbs, ["run_id", "seq"], "left")
     else:
         out = out.withColumn("breadcrumbs", F.lit(None).cast(ERROR_EVENT["breadcrumbs"].dataType))
-    out = out.select(*ERROR_EVENT_COLUMNS)
+    out = out.select(*_event_columns(out))
     if policy.strict_privacy:
         out = E.strict_events(out, policy.allowed_fields, policy.user_key)
     return out
 
 
+def _event_columns(events: DataFrame) -> list[str]:
+    """The event columns, and the failing statement where the policy captures it."""
+    return [*ERROR_EVENT_COLUMNS, *(c for c in ("sql_statement",) if c in events.columns)]
+
+
 def _store_events(spark, events: DataFrame, tables_dir: str, name: str, out_dir) -> DataFrame:
     path = sinks.table_path(spark, name, tables_dir, out_dir)
     stored = events.withColumn("date", utc_day(F.col("occurred_at")))
-    return sinks.write_partitioned(stored, path, ["environment", "date"]).select(*ERROR_EVENT_COLUMNS)
+    return sinks.write_partitioned(stored, path, ["environment", "date"]).select(*_event_columns(events))
 
 
 def ingest_errors(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT, out_dir: str | None = None) -> DataFrame:
@@ -203,8 +210,6 @@ def strict_events(
 
 
 def _keyed_events(spark, tables_dir) -> DataFrame:
-    from dataclasses import replace
-
     policy = replace(DEFAULT, breadcrumbs=False)
     events = error_events(spark, tables_dir, policy, with_trace=False)
     return E.issue_keys(events.select("run_id", "exception_class", "message", "message_fingerprint", "user", "occurred_at", "environment", "release"))
@@ -225,6 +230,22 @@ def new_issues_by_release(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.new_issues_by_release(_keyed_events(spark, tables_dir))
 
 
+def returning_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Issues that came back after a release or more without them."""
+    return E.returning_issues(_keyed_events(spark, tables_dir))
+
+
+def failing_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors per failing SQL statement, with literals masked."""
+    policy = replace(DEFAULT, breadcrumbs=False, capture_sql_statement=True)
+    return E.failing_statements(error_events(spark, tables_dir, policy, with_trace=False))
+
+
+def error_precursors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Breadcrumbs that precede each class of errors, with how telling each is."""
+    return E.error_precursors(error_events(spark, tables_dir, with_trace=False))
+
+
 def errors_by_relation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Error events and runs per SQL relation of the failing statement and exception class."""
     raw = ctx.distinct_errors(_raw(spark, tables_dir))

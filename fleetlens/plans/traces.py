@@ -11,6 +11,7 @@ from fleetlens.functions.text import utrim
 from fleetlens.operators import context as ctx
 from fleetlens.operators import targets as TG
 from fleetlens.operators import traces as TR
+from fleetlens.plans.errors import run_attributes
 from fleetlens.policy import DEFAULT, Policy
 from fleetlens.schemas import SPAN_COLUMNS
 from fleetlens.sources import sinks
@@ -107,22 +108,18 @@ def slow_statements(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFr
     )
 
 
-def run_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Environment and release of each run, as its timings and errors report them."""
-    seen = read_table(spark, tables_dir, "timings").select("run_id", "environment", "release").unionByName(
-        read_table(spark, tables_dir, "raw_errors").select("run_id", "environment", "release")
-    )
-    return seen.groupBy("run_id").agg(F.min("environment").alias("environment"), F.min("release").alias("release"))
-
-
-def trace_rows(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT) -> DataFrame:
-    """Kept spans of slow traces with parents, cap and normalisation applied (internal columns kept)."""
+def kept_spans(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT) -> DataFrame:
+    """Spans of slow traces with parents, cap and normalisation applied (internal columns kept)."""
     slow = TR.keep_slow_traces(_spans(spark, tables_dir), policy.slow_trace_threshold_ms)
     with_parents = TR.assign_span_parents(slow)
     capped = TR.cap_spans(with_parents, policy.max_spans_per_trace)
-    normalized = TR.normalize_spans(capped)
+    return TR.normalize_spans(capped)
+
+
+def trace_rows(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT) -> DataFrame:
+    """The kept spans with their run's environment and release, reduced under strict privacy."""
     runs = run_attributes(spark, tables_dir)
-    out = normalized.join(runs, "run_id", "left")
+    out = kept_spans(spark, tables_dir, policy).join(runs, "run_id", "left")
     if policy.strict_privacy:
         out = TR.strict_spans(out)
     return out
@@ -161,6 +158,16 @@ def trace_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TR.trace_summary(trace_rows(spark, tables_dir), counts)
 
 
+def repeated_statements(spark: SparkSession, tables_dir: str, min_repeats: int = 5) -> DataFrame:
+    """Database statements that slow traces run again and again under one parent."""
+    return TR.repeated_statements(kept_spans(spark, tables_dir), min_repeats)
+
+
+def trace_time_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where slow traces spend their time, by each span's own time."""
+    return TR.time_breakdown(kept_spans(spark, tables_dir))
+
+
 def http_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The request log as http spans."""
     return TR.http_spans(_requests(spark, tables_dir))
@@ -176,6 +183,11 @@ def match_trace_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TG.match_trace_targets(_requests(spark, tables_dir), read_table(spark, tables_dir, "targets"))
 
 
+def trace_id_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which hosts learn trace ids without a target list and with the stored one."""
+    return TG.trace_id_exposure(_requests(spark, tables_dir), read_table(spark, tables_dir, "targets"))
+
+
 def generalize_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct raw request paths and their routes."""
     paths = read_table(spark, tables_dir, "timings").select(F.col("transaction_name").alias("path"))
