@@ -1,9 +1,10 @@
 """Near-duplicate embeddings by a forest of random-projection trees.
 
 Every tree splits all vectors again and again at the median of a random
-projection; vectors near a split go to both sides.  Vectors are compared
-exactly within the leaves, and what one tree cuts apart another keeps
-together.
+projection; vectors near a split go to both sides.  Links found within the
+leaves join vectors to components, and what one tree cuts apart another keeps
+together.  Links are then counted exactly among all vectors of a component,
+however many leaves it fills.
 """
 
 from __future__ import annotations
@@ -22,7 +23,10 @@ from fleetlens.llm.groups import bounds, reach, runs
 from fleetlens.llm.staging import stage
 from fleetlens.sources.tables import read_table
 
-_LINKS = pa.schema([("id", pa.int64()), ("links", pa.int64()), ("leader", pa.int64())])
+_EDGES = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+_COUNTS = pa.schema([("id", pa.int64()), ("links", pa.int64())])
+#: Rows of a similarity matrix held at once.
+_STRIPE = 256
 #: Levels whose split points are few enough to broadcast: at most trees x 2^12 rows.
 _BROADCAST_LEVELS = 12
 
@@ -37,6 +41,8 @@ class Trees:
     leaf: int = 512
     #: Share of a node's vectors, around the median, that go to both sides.
     spill: float = 0.12
+    #: Vectors of a component that a task compares with as many others at once.
+    block: int = 4096
 
     def levels(self, vectors: int) -> int:
         """Splits until leaves are small enough."""
@@ -90,14 +96,13 @@ def _grow(members: DataFrame, trees: Trees, levels: int) -> DataFrame:
     return members.select("id", "leaf")
 
 
-def _compare(rows: DataFrame, trees: Trees) -> DataFrame:
-    """Exact links within each leaf, each pair counted in the first leaf that it shares."""
+def _connect(rows: DataFrame, trees: Trees) -> DataFrame:
+    """Edges (a, b) that hold together all vectors linked within a leaf."""
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in runs(batches, ["leaf"]):
-            leaf = table.column("leaf").to_numpy()
-            edges = bounds(leaf)
-            found = [(np.zeros(0, np.int64),) * 3]
+            edges = bounds(table.column("leaf").to_numpy())
+            found = [(np.zeros(0, np.int64),) * 2]
             for start, end in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
                 if end - start < 2:
                     continue
@@ -106,28 +111,55 @@ def _compare(rows: DataFrame, trees: Trees) -> DataFrame:
                 linked = vectors @ vectors.T >= trees.similarity
                 np.fill_diagonal(linked, False)
                 some = np.flatnonzero(linked.any(axis=1))
-                if not len(some):
-                    continue
                 linked = linked[np.ix_(some, some)]
-                own = own.take(pa.array(some))
-                ids, copies = own.column("id").to_numpy(), own.column("copies").to_numpy()
-                first = linked & ~_met_before(own.column("leaves"), leaf[start])
+                ids = own.column("id").to_numpy()[some]
                 labels = reach(len(some), lambda i, others, linked=linked: linked[i, others])
-                found.append((ids, first @ copies, ids[labels]))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], schema=_LINKS)
+                moved = np.flatnonzero(labels != np.arange(len(labels)))
+                found.append((ids[moved], ids[labels[moved]]))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], schema=_EDGES)
+
+    return rows.mapInArrow(connect, "a long, b long")
+
+
+def _deal(components: DataFrame, block: int) -> DataFrame:
+    """(id, component, x, y, second): every vector in each pair of its component's blocks that has its own."""
+    sizes = components.groupBy("component").agg(F.count("id").alias("n"))
+    blocks = F.ceil(F.col("n") / block).cast("int")
+    dealt = components.join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("id"), blocks).cast("int"))
+    return dealt.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
+        "id",
+        "component",
+        F.least("own", "other").alias("x"),
+        F.greatest("own", "other").alias("y"),
+        (F.col("own") > F.col("other")).alias("second"),
+    )
 
-    return rows.mapInArrow(compare, "id long, links long, leader long")
 
+def _count(rows: DataFrame, trees: Trees) -> DataFrame:
+    """Exact links within each pair of blocks of a component: (id, number of linked vectors)."""
 
-def _met_before(leaves: pa.ListArray, leaf: int) -> np.ndarray:
-    """Which pairs share a leaf that sorts before ``leaf``."""
-    values = leaves.flatten().to_numpy()
-    row = np.repeat(np.arange(len(leaves)), np.diff(leaves.offsets.to_numpy()))
-    earlier = values < leaf
-    _, column = np.unique(values[earlier], return_inverse=True)
-    inside = np.zeros((len(leaves), int(column.max(initial=-1)) + 1), np.float32)
-    inside[row[earlier], column] = 1
-    return inside @ inside.T > 0
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in runs(batches, ["component", "x", "y"]):
+            component, x, y, second = (table.column(c).to_numpy() for c in ("component", "x", "y", "second"))
+            edges = bounds(component, x, y)
+            ids, copies = table.column("id").to_numpy(), table.column("copies").to_numpy()
+            links = np.zeros(len(ids), np.int64)
+            for start, end in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
+                vectors = _unit_vectors(table.slice(start, end - start).combine_chunks().to_batches()[0], "vector")
+                same = x[start] == y[start]
+                cut = end - start if same else int((~second[start:end]).sum())
+                for low in range(0, cut, _STRIPE):
+                    high = min(low + _STRIPE, cut)
+                    other = low if same else cut
+                    linked = vectors[low:high] @ vectors[other:].T >= trees.similarity
+                    if same:
+                        # Each pair counts once, for both of its vectors.
+                        linked = np.triu(linked, 1)
+                    links[start + low : start + high] += linked @ copies[start + other : end]
+                    links[start + other : end] += copies[start + low : start + high] @ linked
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(links)], schema=_COUNTS)
+
+    return rows.mapInArrow(count, "id long, links long")
 
 
 def similar_vectors(table: DataFrame, id_column: str = "vec_id", vector: str = "embedding", trees: Trees = Trees()) -> DataFrame:
@@ -155,13 +187,15 @@ def similar_vectors(table: DataFrame, id_column: str = "vec_id", vector: str = "
     )
     levels = trees.levels(distinct.count())
     leaves = _grow(stage(_project(distinct, trees, levels), "projections"), trees, levels)
-    places = leaves.groupBy("id").agg(F.collect_set("leaf").alias("leaves"))
-    held = distinct.select("id", "copies", "vector").join(places, "id").withColumn("leaf", F.explode("leaves"))
-    links = stage(_compare(held.repartition("leaf").sortWithinPartitions("leaf"), trees), "links")
-    found = links.groupBy("id").agg(F.sum("links").alias("links"))
-    components = connected_components(links.select(F.col("id").alias("a"), F.col("leader").alias("b")))
+    held = distinct.select("id", "vector").join(leaves, "id")
+    edges = stage(_connect(held.repartition("leaf").sortWithinPartitions("leaf"), trees), "links")
+    components = stage(connected_components(edges).withColumnRenamed("node", "id"), "components")
+    keys = ["component", "x", "y"]
+    dealt = distinct.select("id", "copies", "vector").join(_deal(components, trees.block), "id")
+    counts = _count(dealt.repartition(*keys).sortWithinPartitions(*keys, "second"), trees)
+    found = counts.groupBy("id").agg(F.sum("links").alias("links"))
     result = distinct.select("key", "id", "copies").join(found, "id", "left")
-    result = result.join(components.withColumnRenamed("node", "id"), "id", "left").select(
+    result = result.join(components, "id", "left").select(
         "key",
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "id").alias("component_id"),

@@ -81,3 +81,17 @@ def test_similar_vectors_equal_brute_force_and_skip_unusable_ones(spark):
         assert tuple(found[i]) == (i, 0, i, True)
     same = sum(found[i].component_id == c for i, c in classes_of(linked, linked).items())
     assert same >= 0.97 * len(vectors)
+
+
+def test_similar_vectors_count_all_links_of_a_group_that_fills_many_leaves(spark):
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(2, 16))
+    vectors = [(centres[i % 3 // 2] + rng.normal(size=16) * 0.05).tolist() for i in range(1500)]
+    vectors[3] = vectors[0]
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    # Small blocks, so that the groups are compared in several parts.
+    found = {r.vec_id: r for r in similar_vectors(table, trees=Trees(leaf=32, block=300)).collect()}
+    unit = np.array(vectors) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.9
+    assert {i: r.n_links for i, r in found.items()} == {i: int(row.sum()) - 1 for i, row in enumerate(near)}
+    assert {r.component_id for r in found.values()} == {0, 2}
