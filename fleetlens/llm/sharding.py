@@ -2,8 +2,9 @@
 
 Documents start on shards by hash.  In every round each one moves towards the
 shard where most of its neighbours are, as far as that shard's quota allows.
-At the end the shards' borders are set so that their row counts differ by one
-at most, which cuts at most one group of neighbours at each border.
+At the end documents with the same closest link lie side by side, near those of
+the wider link that draws them, and the shards' borders are set so that row
+counts differ by one at most.  Each border cuts at most one such close group.
 """
 
 from __future__ import annotations
@@ -44,6 +45,21 @@ def _settle_round(state: DataFrame, shards: int, quota: float, round_number: int
     return moved.select("id", F.when(F.col("draw") < F.col("open"), F.col("to")).otherwise(F.col("shard")).alias("shard"))
 
 
+def _homes(state: DataFrame) -> DataFrame:
+    """(id, shard, link, near): where each linked document belongs, and what draws it there.
+
+    ``near`` is the document's link with the fewest others.  Those who have it
+    in common go together to where most of them are drawn.
+    """
+    drawn = state.join(_majorities(state), "link").groupBy("id").agg(
+        F.max(F.struct("n", "to", "link")).alias("pull"), F.min(F.struct("size", "link")).alias("closest")
+    )
+    drawn = stage(drawn.select("id", F.col("closest.link").alias("near"), "pull.to", "pull.link"), "homes")
+    votes = drawn.groupBy("near", "to", "link").agg(F.count("id").alias("n"))
+    chosen = votes.groupBy("near").agg(F.max(F.struct("n", "to", "link")).alias("home"))
+    return drawn.select("id", "near").join(chosen, "near").select("id", F.col("home.to").alias("shard"), "home.link", "near")
+
+
 def assign_shards(docs: DataFrame, links: DataFrame, shards: int, rounds: int = ROUNDS) -> DataFrame:
     """``docs`` with a ``shard`` from 0 on and a gapless ``slot`` within it.
 
@@ -64,11 +80,10 @@ def assign_shards(docs: DataFrame, links: DataFrame, shards: int, rounds: int =
         linked = stage(_settle_round(links.join(linked, "id"), shards, quota, number), "shards")
         if linked.join(before, ["id", "shard"], "left_anti").isEmpty():
             break
-    homes = linked.join(links.groupBy("id").agg(F.min("link").alias("link")), "id")
     # Who was kept out by a quota joins its group again; borders make room.
-    homes = homes.join(_majorities(homes), "link").select("id", "link", F.col("to").alias("shard"))
+    homes = _homes(links.join(linked, "id"))
     placed = docs.join(homes, "id", "left").withColumn("shard", F.coalesce("shard", start))
-    placed = with_position(placed, ["shard", "link", "id"])
+    placed = with_position(placed, ["shard", "link", "near", "id"])
     place = F.col("position") - 1
     # Shard s holds the places from ceil(s * total / shards) on.
     shard = F.floor(place * shards / F.lit(max(total, 1)))
@@ -76,7 +91,7 @@ def assign_shards(docs: DataFrame, links: DataFrame, shards: int, rounds: int =
     return (
         placed.withColumn("shard", shard.cast("int"))
         .withColumn("slot", (place - first).cast("long"))
-        .drop("position", "link")
+        .drop("position", "link", "near")
     )
 
 

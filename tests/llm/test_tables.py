@@ -24,6 +24,21 @@ def test_shards_are_even_and_keep_neighbours_together(spark):
     assert sum(len(s) > 1 for s in homes.values()) <= 8
 
 
+def test_shards_keep_close_neighbours_together_that_share_a_common_link(spark):
+    close = {i: 1 + i % 96 for i in range(480)}
+    # Nearly a third of all rows have link 0; some of their close neighbours don't.
+    common = [i for i in range(400) if i % 96 < 32]
+    docs = spark.createDataFrame([(i,) for i in close], "id long")
+    links = spark.createDataFrame([*close.items(), *((i, 0) for i in common)], "id long, link long")
+    shard = {r.id: r.shard for r in sharding.assign_shards(docs, links, 8).collect()}
+    homes = defaultdict(set)
+    for i, link in close.items():
+        homes[link].add(shard[i])
+    # Each of the seven borders may cut one group.
+    assert sum(len(s) > 1 for s in homes.values()) <= 7
+    assert len({shard[i] for i in common}) <= 4
+
+
 def test_shards_of_few_rows_and_of_none(spark):
     docs = spark.createDataFrame([(1,), (2,)], "id long")
     links = spark.createDataFrame([], "id long, link long")
