@@ -1,10 +1,10 @@
 """Join of texts whose five-word shingles overlap by a Jaccard similarity of 0.8 or more.
 
-Every distinct text gets a MinHash signature, cut into one sequence for each
-tree of an LSH forest.  Sorting a tree's sequences is walking its prefix trie:
-texts that share a prefix lie side by side.  Matched prefixes are shortened
-until a pair at the threshold shares one in some tree with the target recall.
-Candidates are grouped, and all pairs within a group are verified exactly.
+Every distinct text gets a MinHash signature, cut into bands of equal length.
+Texts that agree in a whole band are candidates.  The length is the longest at
+which a pair at the threshold shares a band with the target recall, whatever
+the data.  Candidates are grouped, and all pairs within a group are verified
+exactly.
 """
 
 from __future__ import annotations
