@@ -8,7 +8,7 @@ import pyarrow as pa
 from fleetlens.llm.scan import WordHasher, gather_runs
 
 #: Distinct terms held before their counts are passed on.
-HELD_TERMS = 1 << 20
+HELD_TERMS = 1 << 18
 
 
 class TermCounter:

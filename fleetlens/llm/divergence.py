@@ -31,7 +31,7 @@ UNIT = 1_000_000_000
 #: Counts in one tile, on average; a tile also gets a row for each source of its language.
 TILE_COUNTS = 1 << 16
 #: Pairs of quadrants that walk down together.
-WALK = 1 << 20
+WALK = 1 << 17
 
 _LOWER = np.array([b + 32 if 0x41 <= b <= 0x5A else b for b in range(256)], np.uint8)
 _LETTER = np.array([b >= 0x80 or 0x41 <= b <= 0x5A or 0x61 <= b <= 0x7A for b in range(256)])
@@ -55,8 +55,8 @@ def count_terms(docs: DataFrame, text: str = "text", lang: str = "lang", source:
                 starts, ends = word_spans(_LETTER[data], offsets)
                 counter.add(_LOWER[data], starts, ends, offsets, group_of[row : row + rows.num_rows])
                 row += rows.num_rows
-            if counter.is_full():
-                yield _named(counter.take(), list(groups))
+                if counter.is_full():
+                    yield _named(counter.take(), list(groups))
         yield _named(counter.take(), list(groups))
 
     text_rows = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(n) for c, n in ((lang, "lang"), (source, "source"), (text, "text"))))

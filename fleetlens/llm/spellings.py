@@ -65,8 +65,8 @@ def count_words(docs: DataFrame, text: str = "text", min_letters: int = MIN_LETT
                 latin = np.append(0, np.cumsum(data == _LATIN))
                 long = ends - starts - (latin[ends] - latin[starts]) >= min_letters
                 counter.add(_LOWER[data], starts[long], ends[long], offsets, np.zeros(rows.num_rows, np.int64))
-            if counter.is_full():
-                yield taken()
+                if counter.is_full():
+                    yield taken()
         yield taken()
 
     counted = docs.select(text).mapInArrow(count, "word string, n long")
