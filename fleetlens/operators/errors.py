@@ -12,8 +12,10 @@ from fleetlens.functions.frames import parse_backtrace
 from fleetlens.functions.text import utc_day
 from fleetlens.functions.users import strict_user, user_id_text
 from fleetlens.operators.gating import gate
+from fleetlens.operators.similar_sets import similar_families
 from fleetlens.policy import DEFAULT, Policy
 from fleetlens.schemas import CRUMBS, ERROR_EVENT_COLUMNS, SQL_OBJECTS
+from fleetlens.sources.staging import stage
 
 _SCALAR_TYPES = ("STRING", "BOOLEAN", "BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
@@ -121,6 +123,28 @@ def group_issues(keyed: DataFrame) -> DataFrame:
     )
 
 
+def merge_similar_issues(keyed: DataFrame, likeness: float = 0.8) -> DataFrame:
+    """Issues with the family of issues whose message templates differ by few words.
+
+    Issues of one exception class are alike when the words that their
+    templates share are at least ``likeness`` of all distinct words of the
+    two.  Likeness passes on, so a family may hold issues that are not alike.
+    ``family`` is its smallest fingerprint.
+    """
+    template = fp.normalize_message(F.col("message"))
+    issues = keyed.groupBy("exception_class", "fingerprint").agg(F.count(F.lit(1)).alias("events"), F.min(template).alias("template"))
+    issues = stage(issues.withColumn("id", F.concat_ws(" ", "exception_class", "fingerprint")), "issues")
+    words = F.array_remove(F.array_distinct(F.split("template", r"[ \t\n\r\x0B\f]+")), "")
+    families = similar_families(issues.select(F.col("exception_class").alias("kind"), "id", words.alias("items")), likeness)
+    known = issues.join(families, "id").drop("id", "template")
+    totals = known.groupBy("family").agg(F.count(F.lit(1)).alias("family_issues"), F.sum("events").alias("family_events"))
+    return known.join(totals, "family").select(
+        "exception_class", "fingerprint", "events",
+        F.substring("family", -fp.FINGERPRINT_LENGTH, fp.FINGERPRINT_LENGTH).alias("family"),
+        "family_issues", "family_events",
+    )
+
+
 def top_issues(keyed: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` issues with most events per environment and UTC day."""
     daily = keyed.groupBy("environment", utc_day(F.col("occurred_at")).alias("day"), "exception_class", "fingerprint").agg(
@@ -244,6 +268,7 @@ __all__ = [
     "build_error_events",
     "strict_events",
     "group_issues",
+    "merge_similar_issues",
     "top_issues",
     "new_issues_by_release",
     "returning_issues",

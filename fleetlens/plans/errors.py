@@ -220,6 +220,11 @@ def group_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.group_issues(_keyed_events(spark, tables_dir))
 
 
+def merge_similar_issues(spark: SparkSession, tables_dir: str, likeness: float = 0.8) -> DataFrame:
+    """Issues with their family, so that one fault whose message varies by a word is triaged once."""
+    return E.merge_similar_issues(_keyed_events(spark, tables_dir), likeness)
+
+
 def top_issues(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """The most frequent issues per environment and day."""
     return E.top_issues(_keyed_events(spark, tables_dir), k)
