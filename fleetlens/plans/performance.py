@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.functions import latency as L
 from fleetlens.functions.routes import transaction_name
 from fleetlens.operators import latency as lat
 from fleetlens.operators.gating import gate
 from fleetlens.policy import DEFAULT, Policy
 from fleetlens.schemas import SAMPLE_COLUMNS
 from fleetlens.sources import sinks
+from fleetlens.sources.loads import fold_in
 from fleetlens.sources.tables import read_table
 from fleetlens.functions.text import utc_day
 
@@ -83,6 +85,29 @@ def ingest_performance(
     return _ingest(spark, tables_dir, policy, "performance_samples", out_dir, strict_names=False)
 
 
+def load_timings(
+    spark: SparkSession, timings: DataFrame, delivery: str, path: str, policy: Policy = DEFAULT
+) -> DataFrame:
+    """Fold one delivery of timings into the samples stored at ``path``, and return all samples.
+
+    Devices that were offline report late, into minutes that are stored
+    already.  Where a new sample meets a stored one, counts, sums and buckets
+    add up and the greater maximum stays, so no timing is read again.  Copies
+    within a delivery count once, and so does a delivery, by its name,
+    however often it is loaded.
+    """
+    copies_dropped = gate(timings, "performance", policy).dropDuplicates()
+    samples = lat.performance_samples(copies_dropped, policy).select(*SAMPLE_COLUMNS)
+
+    def combine(rows: DataFrame) -> DataFrame:
+        by = [*lat.SAMPLE_KEYS, "date", "period"]
+        merged = lat.merge_sample_buckets(rows.withColumn("period", F.col("period_started_at")), by)
+        return merged.withColumn("histogram", L.histogram_map())
+
+    dated = samples.withColumn("date", utc_day(F.col("period_started_at")))
+    return fold_in(dated, path, ["environment", "date"], combine, delivery).select(*SAMPLE_COLUMNS)
+
+
 def ingest_performance_strict(
     spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT, out_dir: str | None = None
 ) -> DataFrame:

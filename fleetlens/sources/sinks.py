@@ -28,8 +28,10 @@ def output_root(spark: SparkSession, out_dir: str | None = None) -> str:
 
 
 def table_path(spark: SparkSession, name: str, source: str, out_dir: str | None = None) -> str:
-    """A stable table location for the data read from ``source``."""
-    digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    """A stable table location for the data read from ``source``, on any file system."""
+    folder, files = hadoop_path(spark, source)
+    whole = folder.makeQualified(files.getUri(), files.getWorkingDirectory()).toString()
+    digest = hashlib.sha1(whole.encode()).hexdigest()[:12]
     return os.path.join(output_root(spark, out_dir), digest, name)
 
 
@@ -45,8 +47,14 @@ def lasting_path(spark: SparkSession, name: str, out_dir: str | None = None) ->
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a table lies at ``path``, on any file system that Spark reads."""
+    folder, files = hadoop_path(spark, path)
+    return files.exists(folder)
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """``path`` as Hadoop sees it, and the file system that it lies on."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+    return folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def write_partitioned(
