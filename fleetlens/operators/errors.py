@@ -11,6 +11,7 @@ from fleetlens.functions import sqltext as sq
 from fleetlens.functions.frames import parse_backtrace
 from fleetlens.functions.text import utc_day
 from fleetlens.functions.users import strict_user, user_id_text
+from fleetlens.operators.context import crumb_struct
 from fleetlens.operators.gating import gate
 from fleetlens.operators.similar_sets import similar_families
 from fleetlens.policy import DEFAULT, Policy
@@ -68,6 +69,19 @@ def build_error_events(raw: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
     )
 
 
+def redacted_crumb() -> F.Column:
+    """An activity row's breadcrumb with all its text redacted."""
+    category, message, level = (red.redact_text(F.col(c)) for c in ("category", "message", "level"))
+    return crumb_struct(category, message, level, F.col("ts"), red.redact_json(F.col("data")))
+
+
+def smallest_pairs(seen: DataFrame) -> DataFrame:
+    """Each run's smallest (environment, release) pair on any one row, nulls last."""
+    pair = F.struct(F.col("environment").isNull(), "environment", F.col("release").isNull(), "release")
+    smallest = seen.groupBy("run_id").agg(F.min(pair).alias("pair"))
+    return smallest.select("run_id", "pair.environment", "pair.release")
+
+
 def allowed_context(context: F.Column, allowed_fields) -> F.Column:
     """Only the allowed top-level keys whose value is a string, number or boolean; null when none remain."""
     if not allowed_fields:
@@ -206,8 +220,11 @@ def failing_statements(events: DataFrame) -> DataFrame:
     """Events and runs per masked failing statement and exception class.
 
     Events without a statement form groups that count none; filtering those
-    after the aggregate keeps the redaction out of the scan's filter.
+    after the aggregate keeps the redaction out of the scan's filter.  Events
+    that were built without statements, as under strict privacy, give no row.
     """
+    if "sql_statement" not in events.columns:
+        events = events.withColumn("sql_statement", F.lit(None).cast("string"))
     grouped = events.groupBy("sql_statement", "exception_class").agg(
         F.count("sql_statement").alias("events"),
         F.count_distinct("run_id").alias("runs"),

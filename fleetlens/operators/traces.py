@@ -13,7 +13,7 @@ from fleetlens.functions import latency as L
 from fleetlens.functions.routes import host_of, span_name, transaction_name
 from fleetlens.functions.sqltext import mask_sql
 from fleetlens.functions.text import is_blank, utrim
-from fleetlens.operators.intervals import interval_bins, point_bins
+from fleetlens.operators.nesting import innermost_containers
 
 # Span kinds kept as they are; anything else is "other".
 SPAN_KINDS = ("controller", "service", "database", "redis", "http", "job")
@@ -34,48 +34,20 @@ def keep_slow_traces(spans: DataFrame, threshold_ms: float = 1000.0) -> DataFram
     return spans.join(slow, "trace_id", "left_semi")
 
 
-def assign_span_parents(spans: DataFrame, bin_seconds: int = 10) -> DataFrame:
+def assign_span_parents(spans: DataFrame) -> DataFrame:
     """Each span's parent: the innermost open scoped span on its trace and thread, else the root.
 
-    Containers are joined on (trace, thread, time bin), each listed in two bins
-    at most, so a span only meets scoped spans that can contain its start and
-    a span of any length, even an infinite one, costs no more than others.  The latest-starting container wins (ties: the
-    shorter, then the greater id).
+    The latest-starting container wins (ties: the shorter, then the greater id).
     """
-    bin_us = bin_seconds * 1_000_000
-    timed = spans.select(
-        "trace_id",
-        "span_id",
-        "thread_id",
-        "is_root",
-        "scoped",
-        F.unix_micros("started_at").alias("start_us"),
-        (F.unix_micros("started_at") + F.col("duration_ms") * 1000.0).alias("end_us"),
-        "duration_ms",
-    )
-    containers = timed.filter(F.col("scoped") & ~F.col("is_root")).select(
-        "trace_id",
-        "thread_id",
-        F.col("span_id").alias("c_id"),
-        F.col("start_us").alias("c_start"),
-        F.col("end_us").alias("c_end"),
-        F.col("duration_ms").alias("c_ms"),
-    )
-    containers = containers.withColumn("bin", F.explode(interval_bins(F.col("c_start"), F.col("c_end"), bin_us)))
-    children = timed.filter(~F.col("is_root")).withColumn("bin", F.explode(point_bins(F.col("start_us"), bin_us)))
-    contained = (
-        children.join(containers, ["trace_id", "thread_id", "bin"])
-        .filter(
-            (F.col("c_id") != F.col("span_id"))
-            & (F.col("c_start") <= F.col("start_us"))
-            & (F.col("c_end") >= F.col("end_us"))
-        )
-        .groupBy("span_id")
-        .agg(F.max_by("c_id", F.struct(F.col("c_start"), -F.col("c_ms"), F.col("c_id"))).alias("innermost"))
+    started_us = F.unix_micros("started_at").cast("double")
+    children = spans.filter(~F.col("is_root")).select(
+        "trace_id", "thread_id", F.col("span_id").alias("id"), started_us.alias("start"),
+        (started_us + F.col("duration_ms") * 1000.0).alias("end"), F.col("scoped").alias("holds"),
     )
+    innermost = innermost_containers(children, ["trace_id", "thread_id"]).toDF("span_id", "innermost")
     roots = spans.filter(F.col("is_root")).groupBy("trace_id").agg(F.min("span_id").alias("root_id"))
     return (
-        spans.join(contained, "span_id", "left")
+        spans.join(innermost, "span_id", "left")
         .join(roots, "trace_id", "left")
         .withColumn(
             "parent_span_id",

@@ -108,13 +108,17 @@ def redaction_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.redaction_audit(errors.unionByName(crumbs))
 
 
-def run_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Environment and release of each run, as its errors and timings report them."""
-    seen = (
-        read_table(spark, tables_dir, "timings").select("run_id", "environment", "release")
-        .unionByName(_raw(spark, tables_dir).select("run_id", "environment", "release"))
-    )
-    return seen.groupBy("run_id").agg(F.min("environment").alias("environment"), F.min("release").alias("release"))
+def run_attributes(spark: SparkSession, tables_dir: str, runs: DataFrame | None = None) -> DataFrame:
+    """Environment and release of each run, from one of its errors or timings.
+
+    Of the pairs that a run reported, the smallest counts, nulls last.  With
+    ``runs(run_id)``, only these runs' rows are read into the aggregate.
+    """
+    columns = ["run_id", "environment", "release"]
+    seen = read_table(spark, tables_dir, "timings").select(*columns).unionByName(_raw(spark, tables_dir).select(*columns))
+    if runs is not None:
+        seen = seen.join(runs, "run_id", "left_semi")
+    return E.smallest_pairs(seen)
 
 
 def build_error_events(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT) -> DataFrame:
@@ -157,13 +161,10 @@ def error_events(
         traces = ctx.attach_trace(base_errors, _spans(spark, tables_dir))
         out = out.drop("trace_id").join(traces, ["run_id", "seq"], "left")
     if policy.kind_enabled("breadcrumb"):
-        message = F.col("message")
-        data = F.col("data")
-        if policy.scrub_pii:
-            message = red.redact_text(message)
-            data = red.redact_json(data)
-        crumb = ctx.crumb_struct(F.col("category"), message, F.col("level"), F.col("ts"), data)
-        crumbs = ctx.attach_breadcrumbs(base_errors, activity, policy.max_breadcrumbs, crumb)
+        # Few runs have errors; only their breadcrumbs need redaction.
+        trails = activity.join(base_errors.select("run_id"), "run_id", "left_semi")
+        crumb = E.redacted_crumb() if policy.scrub_pii else None
+        crumbs = ctx.attach_breadcrumbs(base_errors, trails, policy.max_breadcrumbs, crumb)
         out = out.join(crumbs, ["run_id", "seq"], "left")
     else:
         out = out.withColumn("breadcrumbs", F.lit(None).cast(ERROR_EVENT["breadcrumbs"].dataType))

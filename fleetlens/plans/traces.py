@@ -118,7 +118,8 @@ def kept_spans(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT) -
 
 def trace_rows(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT) -> DataFrame:
     """The kept spans with their run's environment and release, reduced under strict privacy."""
-    runs = run_attributes(spark, tables_dir)
+    slow = TR.keep_slow_traces(_spans(spark, tables_dir), policy.slow_trace_threshold_ms)
+    runs = run_attributes(spark, tables_dir, slow.select("run_id"))
     out = kept_spans(spark, tables_dir, policy).join(runs, "run_id", "left")
     if policy.strict_privacy:
         out = TR.strict_spans(out)
