@@ -292,6 +292,32 @@ def http_spans(requests: DataFrame) -> DataFrame:
     )
 
 
+def request_spans(requests: DataFrame, raw_spans: DataFrame, kept: DataFrame, n: int = 500) -> DataFrame:
+    """Requests made inside the ``kept`` traces, as spans below the root.
+
+    A request belongs to its trace if it ended no later than the root; both
+    ends go by the durations as measured.  Requests take the places that a
+    trace's other spans leave of ``n``, the first to end first.  At most ``n``
+    of a trace's requests are candidates, which holds before the shuffle too.
+    """
+    end_us = F.unix_micros("started_at") + F.col("duration_ms") * 1000.0
+    ends = raw_spans.filter("is_root").select(F.col("span_id").alias("root_id"), end_us.alias("root_end"))
+    roots = kept.filter("is_root").groupBy("trace_id").agg(F.min(F.struct("span_id", "environment", "release")).alias("root"))
+    counts = kept.groupBy("trace_id").agg(F.count(F.lit(1)).alias("n_spans"))
+    traces = roots.select("trace_id", F.col("root.span_id").alias("root_id"), "root.environment", "root.release").join(ends, "root_id").join(counts, "trace_id")
+
+    ended = requests.select("trace_id", "span_id", "status", end_us.alias("end_us")).filter(F.col("trace_id").isNotNull())
+    first_to_end = Window.partitionBy("trace_id").orderBy("end_us", "span_id")
+    candidates = ended.withColumn("place", F.row_number().over(first_to_end)).filter(F.col("place") < n)
+    joined = candidates.join(traces, "trace_id").filter((F.col("end_us") <= F.col("root_end")) & (F.col("place") <= n - F.col("n_spans")))
+    status = F.when(F.col("status") != 0, F.create_map(F.lit("status"), F.col("status").cast("string")))
+    placed = joined.select(
+        "span_id", F.col("root_id").alias("parent_span_id"), "environment", "release",
+        F.coalesce(status, F.create_map().cast(_DATA)).alias("data"),
+    )
+    return placed.join(http_spans(requests).drop("status", "traceparent"), "span_id")
+
+
 def host_latency(requests: DataFrame) -> DataFrame:
     """Per host and method: requests, failures and a latency histogram."""
     status = F.col("status")

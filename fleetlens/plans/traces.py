@@ -11,6 +11,7 @@ from fleetlens.functions.text import utrim
 from fleetlens.operators import context as ctx
 from fleetlens.operators import targets as TG
 from fleetlens.operators import traces as TR
+from fleetlens.operators.critical_path import critical_path
 from fleetlens.plans.errors import run_attributes
 from fleetlens.policy import DEFAULT, Policy
 from fleetlens.schemas import SPAN_COLUMNS
@@ -164,6 +165,19 @@ def repeated_statements(spark: SparkSession, tables_dir: str, min_repeats: int =
     return TR.repeated_statements(kept_spans(spark, tables_dir), min_repeats)
 
 
+def trace_critical_path(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The spans that decided how long slow traces took, with their time on the critical path."""
+    return critical_path(kept_spans(spark, tables_dir))
+
+
+def complete_traces(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT, out_dir: str | None = None) -> DataFrame:
+    """Slow traces with the requests made inside them as further spans, stored as one span table."""
+    rows = trace_rows(spark, tables_dir, policy)
+    requests = TR.request_spans(_requests(spark, tables_dir), _spans(spark, tables_dir), rows, policy.max_spans_per_trace)
+    completed = rows.select(*SPAN_COLUMNS).unionByName(requests.select(*SPAN_COLUMNS))
+    return _store_spans(spark, completed, tables_dir, "complete_spans", out_dir)
+
+
 def trace_time_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where slow traces spend their time, by each span's own time."""
     return TR.time_breakdown(kept_spans(spark, tables_dir))
