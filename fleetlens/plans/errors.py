@@ -210,7 +210,8 @@ def strict_events(
     return events.select("run_id", "seq", "message", "message_fingerprint", "context", "user", "sql_objects")
 
 
-def _keyed_events(spark, tables_dir) -> DataFrame:
+def issue_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error events with their issue key and user id, without trail and trace."""
     policy = replace(DEFAULT, breadcrumbs=False)
     events = error_events(spark, tables_dir, policy, with_trace=False)
     return E.issue_keys(events.select("run_id", "exception_class", "message", "message_fingerprint", "user", "occurred_at", "environment", "release"))
@@ -218,27 +219,27 @@ def _keyed_events(spark, tables_dir) -> DataFrame:
 
 def group_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Issues with event count, affected users and runs, first and last seen and releases."""
-    return E.group_issues(_keyed_events(spark, tables_dir))
+    return E.group_issues(issue_events(spark, tables_dir))
 
 
 def merge_similar_issues(spark: SparkSession, tables_dir: str, likeness: float = 0.8) -> DataFrame:
     """Issues with their family, so that one fault whose message varies by a word is triaged once."""
-    return E.merge_similar_issues(_keyed_events(spark, tables_dir), likeness)
+    return E.merge_similar_issues(issue_events(spark, tables_dir), likeness)
 
 
 def top_issues(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """The most frequent issues per environment and day."""
-    return E.top_issues(_keyed_events(spark, tables_dir), k)
+    return E.top_issues(issue_events(spark, tables_dir), k)
 
 
 def new_issues_by_release(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Issues first seen in each release."""
-    return E.new_issues_by_release(_keyed_events(spark, tables_dir))
+    return E.new_issues_by_release(issue_events(spark, tables_dir))
 
 
 def returning_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Issues that came back after a release or more without them."""
-    return E.returning_issues(_keyed_events(spark, tables_dir))
+    return E.returning_issues(issue_events(spark, tables_dir))
 
 
 def failing_statements(spark: SparkSession, tables_dir: str) -> DataFrame:

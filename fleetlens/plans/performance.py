@@ -17,6 +17,7 @@ from fleetlens.policy import DEFAULT, Policy
 from fleetlens.schemas import SAMPLE_COLUMNS
 from fleetlens.sources import sinks
 from fleetlens.sources.loads import fold_in
+from fleetlens.sources.staging import stage
 from fleetlens.sources.tables import read_table
 from fleetlens.functions.text import utc_day
 
@@ -105,7 +106,7 @@ def load_timings(
         return merged.withColumn("histogram", L.histogram_map())
 
     dated = samples.withColumn("date", utc_day(F.col("period_started_at")))
-    return fold_in(dated, path, ["environment", "date"], combine, delivery).select(*SAMPLE_COLUMNS)
+    return fold_in(stage(dated, "delivery"), path, ["environment", "date"], combine, delivery).select(*SAMPLE_COLUMNS)
 
 
 def ingest_performance_strict(

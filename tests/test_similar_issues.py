@@ -56,7 +56,7 @@ def test_issues_of_made_up_events(spark):
 
 
 def test_families_of_landed_issues(spark, sf001):
-    keyed = errors._keyed_events(spark, sf001).withColumn("template", fp.normalize_message(F.col("message")))
+    keyed = errors.issue_events(spark, sf001).withColumn("template", fp.normalize_message(F.col("message")))
     issues = {(r.exception_class, r.fingerprint): r for r in keyed.groupBy("exception_class", "fingerprint").agg(
         F.count("*").alias("n"), F.min("template").alias("template")).collect()}
     expected = brute_force([(c, (c, f), r.template.split()) for (c, f), r in issues.items()])
