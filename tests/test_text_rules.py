@@ -18,18 +18,20 @@ def one(spark, col_expr, value, schema="v string"):
 @pytest.mark.parametrize(
     "path,route",
     [
-        ("/patients/jane-doe/12", "/patients/:path"),
-        ("/42/edit", "/:id/:path"),
-        ("/patients/:id/notes", "/patients/:id/notes"),
-        ("/files/*rest", "/files/*rest"),
-        ("/u/{id}", "/u/{id}"),
-        ("/a/{}", "/a/:path"),
-        ("/search?q=1#top", "/search"),
-        ("/", "/"),
-        ("", "/"),
-        ("//x", "/x"),
-        ("/" + "a" * 41, "/:id"),
-        ("orders/7", "orders/:path"),
+        ("/parcels/DE-8812/label", "/parcels/:path"),
+        ("/tram7/stops", "/:id/:path"),
+        ("/stops/[stop]/times/9", "/stops/[stop]/times/9"),
+        ("/tiles/*", "/tiles/*"),
+        ("/stops/<>/9", "/stops/:path"),
+        ("/times?from=9&to=/10", "/times"),
+        ("/times#9/10", "/times"),
+        ("#top", "/"),
+        ("///", "/"),
+        ("//stops//", "/stops"),
+        ("/" + "k" * 40, "/" + "k" * 40),
+        ("/" + "k" * 41 + "/x", "/:id/:path"),
+        ("stops/north", "stops/:path"),
+        (None, None),
     ],
 )
 def test_strict_path(spark, path, route):
@@ -39,16 +41,16 @@ def test_strict_path(spark, path, route):
 @pytest.mark.parametrize(
     "name,reduced",
     [
-        ("DELETE http://10.0.0.5:8080/x/9", "DELETE 10.0.0.5"),
-        ("get user profile", "GET user"),
-        ("GET /patients/42/notes", "GET /patients/:path"),
-        ("post api.example.com/v1/orders", "POST api.example.com"),
-        ("GET localhost:3000/x", "GET localhost"),
-        ("PUT https://user:pw@shop.example:443/a?b", "PUT shop.example"),
-        ("OrdersController#create", "OrdersController#create"),
+        ("patch /parcels/9/label", "PATCH /parcels/:path"),
+        ("HEAD \t maps.example/tiles/3", "HEAD maps.example"),
+        ("GET ftp://kim@maps.example:21/tiles", "GET maps.example"),
+        ("GET depot:9000/tiles", "GET depot"),
+        ("GET depot/tiles", "GET depot/:path"),
+        ("/parcels/9", "/parcels/:path"),
+        ("sync parcels 9", "sync parcels 9"),
         ("GET", "GET"),
         ("", ""),
-        ("/42", "/:id"),
+        (None, None),
     ],
 )
 def test_span_name(spark, name, reduced):
@@ -58,10 +60,11 @@ def test_span_name(spark, name, reduced):
 @pytest.mark.parametrize(
     "url,reduced",
     [
-        ("https://shop.example.com", "https://shop.example.com/"),
-        ("HTTP://a.example:80/x/1?y#z", "HTTP://a.example/x/:path"),
-        ("https://u@h.example/42", "https://h.example/:id"),
-        ("/relative/path/1", "/relative/:path"),
+        ("https://maps.example", "https://maps.example/"),
+        ("App://kim:pw@depot:9000/tiles/3?z=1", "App://depot/tiles/:path"),
+        ("https://maps.example/7", "https://maps.example/:id"),
+        ("/tiles/3", "/tiles/:path"),
+        (None, None),
     ],
 )
 def test_strict_url(spark, url, reduced):
@@ -71,12 +74,12 @@ def test_strict_url(spark, url, reduced):
 @pytest.mark.parametrize(
     "message,normalized",
     [
-        ("KeyError: 'Jane Doe'", "KeyError: <str>"),
-        ("Couldn't load 42 items", "Couldn't load <n> items"),
-        ('bad "value" for a@b.com', "bad <str> for <email>"),
-        ("object 0xDEADBEEF and 0x12", "object 0x and 0x12"),
-        ("id 123e4567-e89b-12d3-a456-426614174000 x", "id <uuid> x"),
-        ("v2 and 3rd but 7", "v2 and 3rd but <n>"),
+        ("no stop named 'North Gate' on 'Line 4'", "no stop named <str> on <str>"),
+        ("tram's door isn't shut after 30 s", "tram's door isn't shut after <n> s"),
+        ('label "a6" for kim@maps.example', "label <str> for <email>"),
+        ("freed 0x7f3a2b, kept 0x7f3", "freed 0x, kept 0x7f3"),
+        ("parcel 0f8fad5b-d9cb-469f-a165-70867728950e lost", "parcel <uuid> lost"),
+        ("line4 at 17:05, 2nd try", "line4 at <n>:<n>, 2nd try"),
         (None, ""),
     ],
 )
