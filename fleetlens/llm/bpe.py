@@ -35,6 +35,8 @@ from fleetlens.sources.tables import read_table
 
 #: Words in the transducer; the rest are merged when met.
 LEXICON_WORDS = 32_768
+#: Longer words are merged where they occur, so the lexicon's size is bounded.
+LEXICON_WORD_BYTES = 64
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
 _SPACES = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -215,7 +217,7 @@ class Encoder:
 
 
 def frequent_words(docs: DataFrame, special: Sequence[bytes], text: str = "text", top: int = LEXICON_WORDS) -> list[bytes]:
-    """The ``top`` most frequent words over all texts, sorted.
+    """The ``top`` most frequent words of up to ``LEXICON_WORD_BYTES`` over all texts, sorted.
 
     Each task counts slice by slice and leaves out what a slice holds once,
     so a count is low by at most one per megabyte of text.
@@ -226,6 +228,8 @@ def frequent_words(docs: DataFrame, special: Sequence[bytes], text: str = "text"
         for batch in batches:
             for _, data, offsets in text_slices(batch, text):
                 starts, ends = split(data, offsets)
+                short = ends - starts <= LEXICON_WORD_BYTES
+                starts, ends = starts[short], ends[short]
                 _, first, n = np.unique(hashes(data, starts, ends), return_index=True, return_counts=True)
                 first, n = first[n > 1], n[n > 1]
                 raw = data.tobytes()

@@ -135,9 +135,10 @@ def train(texts: list[str], labels: list[str], seed: int = 5) -> ByteNetwork:
 
 
 def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang") -> ByteNetwork:
-    """Train on about ``SAMPLE_TEXTS`` texts of each language, drawn by a hash of the text.
+    """Train on at most about ``SAMPLE_TEXTS`` texts of each language, drawn by a hash of the text.
 
-    Rows without a text or a language teach nothing; with no other row the
+    Copies of a text count once, however many there are, and each text teaches
+    by one piece of ``2 * WINDOW`` characters from anywhere in it.  Rows without a text or a language teach nothing; with no other row the
     network knows no language and calls every text unknown.
     """
     known = docs.where(F.col(lang).isNotNull() & (F.length(text) > 0)).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
@@ -149,7 +150,7 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang") ->
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003))
     size = 2 * WINDOW
     place = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.length("text") - size, F.lit(0)) + 1).cast("int")
-    sample = known.where(draw < share[F.col("lang")] * 1_000_003).select("lang", F.substring("text", place + 1, F.lit(size)))
+    sample = known.where(draw < share[F.col("lang")] * 1_000_003).select("lang", F.substring("text", place + 1, F.lit(size))).distinct()
     rows = sorted(tuple(r) for r in sample.collect())
     return train([r[1] for r in rows], [r[0] for r in rows])
 

@@ -67,8 +67,12 @@ def assign_shards(docs: DataFrame, links: DataFrame, shards: int, rounds: int =
     and those with a link in common are neighbours.  Shards' row counts differ
     by one at most, also where a group is larger than a shard.  Documents
     without links or without an id go where room is, rows that repeat an id
-    lie side by side, and with fewer rows than shards some stay empty.
+    lie side by side, and with fewer rows than shards some stay empty.  Columns
+    named ``shard`` and ``slot`` are replaced, all others stay.
     """
+    kept = [F.col("row").getField(c).alias(c) for c in docs.columns if c not in ("shard", "slot")]
+    # The caller's columns travel as one, so that none meets a column made here.
+    docs = docs.select("id", F.struct("*").alias("row"))
     start = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")
     total = docs.count()
     shared = links.groupBy("link").agg(F.count("id").alias("n")).where("n > 1").select("link")
@@ -91,7 +95,7 @@ def assign_shards(docs: DataFrame, links: DataFrame, shards: int, rounds: int =
     return (
         placed.withColumn("shard", shard.cast("int"))
         .withColumn("slot", (place - first).cast("long"))
-        .drop("position", "link", "near")
+        .select(*kept, "shard", "slot")
     )
 
 

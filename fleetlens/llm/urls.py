@@ -99,10 +99,13 @@ def judge_urls(urls: DataFrame, rules: Sequence[Rule] = RULES, url: str = "url")
     that rules decide.  Null URLs and texts that are no URL have an empty host
     and path, and the trees judge them like any other.  Where the rules give
     one verdict only, it holds for all, and where none fits, all are allowed.
-    Columns of these names are replaced, all others stay.
+    Columns of these names are replaced, all others stay.  Repeated rows stay,
+    and an empty table gives an empty one.
     """
-    kept = [c for c in urls.columns if c not in ("host", "path", "rule", "verdict")]
-    ruled = apply_rules(urls, rules, url)
+    # The caller's columns travel as one, so that none meets a feature of its name.
+    kept = [F.col("row").getField(c).alias(c) for c in urls.columns if c not in ("host", "path", "rule", "verdict")]
+    ruled = apply_rules(urls.select(F.struct("*").alias("row"), F.col(url).alias("url")), rules)
+    url = "url"
     blocked = F.col("rule_verdict") == "block"
     # One row for each bucket of top-level names.
     suffixes = F.broadcast(

@@ -113,3 +113,19 @@ def test_pipeline_of_an_empty_table(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, "x")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_columns_named_like_those_made_on_the_way_stay(spark):
+    own = {"length": 7, "prediction": "p", "features": 1, "bucket": 2, "link": 3, "near": 4, "position": 5, "row": 6}
+    schema = ", ".join(f"{k} {'string' if k == 'prediction' else 'int'}" for k in own)
+    # Made-up sites, so that trees are trained.
+    urls_of = [f"http://{'bad' if i % 2 else 'good'}.com/{i}" for i in range(20)] + [None, "http://else.org/"]
+    table = spark.createDataFrame([(i, u, *own.values()) for i, u in enumerate(urls_of)], f"id long, url string, {schema}")
+    rules = [urls.Rule("block", "bad.com", "/"), urls.Rule("allow", "good.com", "/")]
+    judged = urls.judge_urls(table, rules)
+    assert urls.judge_urls(table.where("false"), rules).count() == 0
+    placed = sharding.assign_shards(table.withColumn("shard", F.lit("old")), table.select("id", "link"), 4)
+    for out in (judged, placed):
+        rows = out.collect()
+        assert len(rows) == len(urls_of) and all({k: r[k] for k in own} == own for r in rows)
+    assert {r.shard for r in placed.collect()} == {0, 1, 2, 3}

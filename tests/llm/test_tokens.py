@@ -80,3 +80,9 @@ def test_token_files_of_an_empty_table(spark, out_dir):
     docs = spark.createDataFrame([], "doc_id long, text string")
     token_files.write_token_files(docs, bpe.build_encoder(docs, bpe.default_tokenizer()), out_dir, end_id=0)
     assert token_files.read_token_files(spark, out_dir).agg(F.count("start")).first()[0] == 0
+
+
+def test_long_repeated_words_stay_out_of_the_lexicon(spark):
+    # A made-up word of 200 KB that repeats within one slice of text.
+    docs = spark.createDataFrame([(("x" * 200_000 + " ") * 3 + "tram tram",)], "text string")
+    assert {w.strip() for w in bpe.frequent_words(docs, [])} == {b"tram"}
