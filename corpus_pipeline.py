@@ -34,10 +34,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of similar texts.
 
-    Documents without an id stay, and rows that repeat an id stay or go together.
+    Documents without an id stay.  Rows that repeat an id stay or go together:
+    they stay if one of them is the first of its group.
     """
-    classes = similar_texts(docs)
-    spare = classes.where("class_id != doc_id").select("doc_id").distinct()
+    spare = similar_texts(docs).groupBy("doc_id").agg(F.max("class_id").alias("first")).where("first < doc_id")
     return docs.join(spare, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -5,7 +5,7 @@ import numpy as np
 
 from fleetlens.operators.components import connected_components
 from fleetlens.llm.embedding_forest import Trees, similar_vectors
-from fleetlens.llm.similar_texts import Forest, similar_texts
+from fleetlens.llm.similar_texts import Forest, matched_nodes, similar_texts
 
 
 def classes_of(nodes, linked):
@@ -61,6 +61,21 @@ def test_similar_texts_of_rows_without_ids_and_of_nothing(spark):
     assert similar_texts(docs.where("false")).count() == 0
 
 
+def test_texts_that_share_an_id_have_links_of_their_own(spark):
+    near, other = " ".join(f"a{i}" for i in range(60)), " ".join(f"b{i}" for i in range(60))
+    rows = [(1, near), (1, other), (2, near + " end"), (3, other + " end"), (4, "alone"), (4, "alone")]
+    found = similar_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(tuple(r) for r in found) == [(1, 1, 1), (1, 1, 1), (2, 1, 1), (3, 1, 1), (4, 1, 4), (4, 1, 4)]
+
+
+def test_crowded_trie_nodes_give_way_to_longer_prefixes():
+    root = np.array([1, 1, 1, 2, 2, 2, 2, 2, 3])
+    path = np.array([(0, 1), (0, 2), (5, 1), (0, 1), (0, 1), (0, 1), (0, 2), (7, 1), (0, 0)]) @ [1 << 32, 1]
+    assert matched_nodes(root, path, sparse=3).tolist() == [0, 3, 6, 7, 8, 9]
+    assert matched_nodes(root, path, sparse=4).tolist() == [0, 3, 7, 8, 9]
+    assert matched_nodes(root, path, sparse=5).tolist() == [0, 3, 8, 9]
+
+
 def test_similar_vectors_equal_brute_force_and_skip_unusable_ones(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(60, 16))
