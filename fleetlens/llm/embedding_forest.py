@@ -29,6 +29,8 @@ _COUNTS = pa.schema([("id", pa.int64()), ("links", pa.int64())])
 _STRIPE = 256
 #: Levels whose split points are few enough to broadcast: at most trees x 2^12 rows.
 _BROADCAST_LEVELS = 12
+#: Projections, of about unit spread, are moved by up to this much, so that equal ones can be split.
+_JITTER = 1e-6
 
 
 @dataclass(frozen=True)
@@ -86,7 +88,8 @@ def _grow(members: DataFrame, trees: Trees, levels: int) -> DataFrame:
     """(id, leaf) after splitting every node ``levels`` times."""
     low, high = 0.5 - trees.spill / 2, 0.5 + trees.spill / 2
     for level in range(levels):
-        place = F.col("places")[level]
+        moved = F.pmod(F.xxhash64("id", "leaf"), F.lit(1 << 20)) / F.lit(1 << 20) * _JITTER
+        place = F.col("places")[level].cast("double") + moved
         splits = members.groupBy("leaf").agg(F.percentile_approx(place, [low, high], 1000).alias("at"))
         if level < _BROADCAST_LEVELS:
             splits = F.broadcast(splits)
@@ -166,22 +169,28 @@ def similar_vectors(table: DataFrame, id_column: str = "vec_id", vector: str = "
     """For every vector its number of links and the smallest id reachable through links.
 
     Returns (id, ``n_links``, ``component_id``, ``kept``).  Vectors link at a
-    cosine of ``trees.similarity`` or more; equal ones go through the forest as
-    one.  Null, empty and zero vectors, vectors with null or non-finite parts
-    and rows without an id link with nothing, and vectors of different lengths
-    don't link.  Rows that repeat an id count as copies of one vector.
+    cosine of ``trees.similarity`` or more; those of one direction, whatever
+    their lengths, go through the forest as one.  Null, empty and zero vectors,
+    vectors with null or non-finite parts and rows without an id link with
+    nothing, and vectors of different dimensions don't link.  An empty table
+    gives an empty result.  Every row has its own result: rows that repeat an
+    id count as vectors of their own, whether these are equal or not.
     """
     usable = (
-        F.col("id").isNotNull()
+        F.col("given").isNotNull()
         & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         & F.exists("vector", lambda x: x != 0)
     )
-    rows = table.select(F.col(id_column).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
-    rows = rows.withColumn("key", F.when(usable, F.struct(F.xxhash64("vector").alias("a"), F.hash("vector").alias("b"))))
+    rows = table.select(F.col(id_column).cast("long").alias("given"), F.col(vector).cast("array<double>").alias("vector"))
+    largest = F.greatest(F.array_max("vector"), -F.array_min("vector"))
+    rows = rows.withColumn("largest", F.when(usable, largest))
+    # Parts in steps of 2^-40 of the largest one are equal for vectors of one direction.
+    direction = F.transform("vector", lambda x: F.floor(x / F.col("largest") * float(1 << 40) + 0.5))
+    rows = rows.withColumn("id", F.when(F.col("largest").isNotNull(), F.xxhash64(direction)))
     distinct = stage(
-        rows.where("key is not null")
-        .groupBy("key")
-        .agg(F.min("id").alias("id"), F.count("id").alias("copies"), F.first("vector").alias("vector"))
+        rows.where("id is not null")
+        .groupBy("id")
+        .agg(F.min("given").alias("first"), F.count("given").alias("copies"), F.first("vector").alias("vector"))
         .withColumn("size", F.size("vector")),
         "vectors",
     )
@@ -194,22 +203,22 @@ def similar_vectors(table: DataFrame, id_column: str = "vec_id", vector: str = "
     dealt = distinct.select("id", "copies", "vector").join(_deal(components, trees.block), "id")
     counts = _count(dealt.repartition(*keys).sortWithinPartitions(*keys, "second"), trees)
     found = counts.groupBy("id").agg(F.sum("links").alias("links"))
-    result = distinct.select("key", "id", "copies").join(found, "id", "left")
-    result = result.join(components, "id", "left").select(
-        "key",
+    named = components.join(distinct.select("id", "first"), "id").groupBy("component").agg(F.min("first").alias("smallest"))
+    result = distinct.select("id", "first", "copies").join(found, "id", "left")
+    result = result.join(components.join(named, "component"), "id", "left").select(
+        "id",
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("component", "id").alias("component_id"),
+        F.coalesce("smallest", "first").alias("component_id"),
     )
     # Rows that link with nothing get keys of their own, so that they spread.
-    own_key = F.coalesce("key", F.struct(F.xxhash64("id", F.lit("alone")).alias("a"), F.lit(0).alias("b")))
     return (
-        rows.select("id", own_key.alias("key"))
-        .join(result, "key", "left")
+        rows.select("given", F.coalesce("id", F.xxhash64("given", "vector", F.lit("alone"))).alias("id"))
+        .join(result, "id", "left")
         .select(
-            F.col("id").alias(id_column),
+            F.col("given").alias(id_column),
             F.coalesce("n_links", F.lit(0)).alias("n_links"),
-            F.coalesce("component_id", "id").alias("component_id"),
-            F.coalesce(F.col("component_id") == F.col("id"), F.lit(True)).alias("kept"),
+            F.coalesce("component_id", "given").alias("component_id"),
+            F.coalesce(F.col("component_id") == F.col("given"), F.lit(True)).alias("kept"),
         )
     )
 

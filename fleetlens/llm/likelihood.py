@@ -231,11 +231,13 @@ def _repeats(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
 def score(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """Token counts and log10 probabilities of every text.
 
-    Returns (id, ``n_tokens``, ``n_known``, ``base_score``, ``score``).  Tokens
-    are the words and one text end; known ones occur in the model's corpus.
-    ``base_score`` is the add-one unigram probability, ``score`` that of the
-    lattice model.  A null text is empty and has its end alone; repeated rows
-    and null ids are scored like any other.
+    Returns (id, ``n_tokens``, ``n_known``, ``base_score``, ``score``,
+    ``lattice_score``).  Tokens are the words and one text end; known ones
+    occur in the model's corpus.  ``base_score`` is the add-one unigram
+    probability.  ``lattice_score`` sums over all ways to cut the text into
+    pieces, and ``score`` mixes that with the words' own counts.  A null text
+    is empty and has its end alone; repeated rows and null ids are scored like
+    any other, and an empty table gives an empty result.
     """
     spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
@@ -273,7 +275,8 @@ def score(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text
                 values, first, which = np.unique(own, return_index=True, return_inverse=True)
                 at = np.searchsorted(words[:-1], values)
                 n = np.where(words[at] == values, counts[at], 0)
-                new = math.log(new_share) + lattice.word_scores(lower, starts[first], ends[first])
+                pieces = lattice.word_scores(lower, starts[first], ends[first])
+                new = math.log(new_share) + pieces
                 with np.errstate(divide="ignore"):
                     seen = np.log((1 - new_share) * n / occurrences)
                 bounds = np.searchsorted(starts, offsets)
@@ -282,10 +285,10 @@ def score(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text
                 with np.errstate(divide="ignore"):
                     again = np.log(repeated * earlier / np.maximum(place, 1))
                 log_share = np.logaddexp(np.logaddexp(seen, new)[which] + np.log1p(-repeated), again)
-                log_share = (log_share + math.log(1 - end_share)) / math.log(10)
+                log_share, pieces = ((v + math.log(1 - end_share)) / math.log(10) for v in (log_share, pieces[which]))
                 base = np.log10((n + 1) / smoothed)
-                sums = [np.append(0.0, np.cumsum(v))[bounds] for v in ((n > 0)[which], base[which], log_share)]
-                n_known, base, log_share = (np.diff(s) for s in sums)
+                sums = [np.append(0.0, np.cumsum(v))[bounds] for v in ((n > 0)[which], base[which], log_share, pieces)]
+                n_known, base, log_share, pieces = (np.diff(s) for s in sums)
                 out.append(
                     pa.table(
                         {
@@ -294,12 +297,13 @@ def score(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text
                             "n_known": np.rint(n_known).astype(np.int64) + (texts > 0),
                             "base_score": base + math.log10((texts + 1) / smoothed),
                             "score": log_share + math.log10(end_share),
+                            "lattice_score": pieces + math.log10(end_share),
                         }
                     )
                 )
         return pa.concat_tables(out)
 
-    schema = f"id {docs.schema[id_column].dataType.simpleString()}, n_tokens long, n_known long, base_score double, score double"
+    schema = f"id {docs.schema[id_column].dataType.simpleString()}, n_tokens long, n_known long, base_score double, score double, lattice_score double"
     scored = dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(judge, schema)
     return scored.withColumnRenamed("id", id_column)
 
@@ -327,4 +331,5 @@ def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score",
         "score",
+        "lattice_score",
     )

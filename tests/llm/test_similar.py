@@ -4,7 +4,7 @@ import re
 import numpy as np
 
 from fleetlens.operators.components import connected_components
-from fleetlens.llm.embedding_forest import Trees, similar_vectors
+from fleetlens.llm.embedding_forest import Trees, _grow, similar_vectors
 from fleetlens.llm.similar_texts import Forest, matched_nodes, similar_texts
 
 
@@ -110,3 +110,28 @@ def test_similar_vectors_count_all_links_of_a_group_that_fills_many_leaves(spark
     near = unit @ unit.T >= 0.9
     assert {i: r.n_links for i, r in found.items()} == {i: int(row.sum()) - 1 for i, row in enumerate(near)}
     assert {r.component_id for r in found.values()} == {0, 2}
+
+
+def test_vectors_of_one_direction_go_through_the_forest_as_one(spark):
+    rng = np.random.default_rng(5)
+    one = rng.normal(size=8)
+    # Scaled copies, nearly equal vectors whose projections are equal, and others.
+    vectors = [one * s for s in rng.uniform(0.1, 9, 600)] + [-one + rng.normal(size=8) * 1e-9 for _ in range(600)]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = similar_vectors(table, trees=Trees(leaf=64)).collect()
+    assert {(r.vec_id // 600, r.n_links, r.component_id) for r in found} == {(0, 599, 0), (1, 599, 600)}
+
+
+def test_equal_projections_are_split_between_both_sides(spark):
+    members = spark.range(4000).selectExpr("id", "1L as leaf", "array_repeat(float(0.5), 5) as places")
+    leaves = _grow(members, Trees(), 5).groupBy("leaf").count().collect()
+    assert len(leaves) == 32
+    assert max(r["count"] for r in leaves) < 400
+
+
+def test_vectors_that_share_an_id_have_links_of_their_own(spark):
+    rows = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 0.1]), (3, [0.1, 1.0])]
+    found = similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted(tuple(r) for r in found) == [(1, 1, 1, True), (1, 1, 1, True), (2, 1, 1, False), (3, 1, 1, False)]
+    nothing = spark.createDataFrame([], "vec_id long, embedding array<double>")
+    assert similar_vectors(nothing).count() == 0
