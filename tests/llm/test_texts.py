@@ -68,6 +68,23 @@ def test_word_score_sums_over_all_segmentations():
     assert math.exp(got[0]) == pytest.approx(0.2 + 0.3 * 0.1 + 0.25 * 0.15 * 0.1)
 
 
+def test_lattice_score_sums_over_all_segmentations_of_every_word(spark):
+    docs = spark.createDataFrame([(1, "The cat zq"), (2, None), (3, "cat cat")], "doc_id long, text string")
+    model = likelihood.learn(docs, likelihood.default_pieces())
+    weights = dict(zip(model.pieces, model.weights.tolist(), strict=True))
+
+    def share(rest):
+        """Probability of the bytes left, by trying every piece that they start with."""
+        starts = [rest[:i] for i in range(1, len(rest) + 1) if rest[:i] in weights]
+        return sum(math.exp(weights[piece]) * share(rest[len(piece) :]) for piece in starts) if rest else 1.0
+
+    end = (3 + 1) / (model.tokens + 2)
+    for row in likelihood.score(docs, model).collect():
+        words = {1: [b" the", b" cat", b" zq"], 2: [], 3: [b" cat", b" cat"]}[row.doc_id]
+        assert row.lattice_score == pytest.approx(math.log10(end) + sum(math.log10(share(w) * (1 - end)) for w in words))
+    assert likelihood.score(docs.where("false"), model).count() == 0
+
+
 def test_languages_of_held_out_texts(spark, sf001):
     rows = language.document_languages(spark, sf001).join(spark.read.parquet(f"{sf001}/documents.parquet"), "doc_id")
     held_out = [r for r in rows.select("held_out", "lang", "lang_pred", "score").collect() if r.held_out]
