@@ -1,8 +1,10 @@
 import math
+import random
 import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlens.llm import contamination, language, likelihood
 
@@ -22,7 +24,7 @@ def test_passages_equal_brute_force_and_map_to_the_text(spark, monkeypatch):
     ]
     docs = spark.createDataFrame([(i, t, "old") for i, t in enumerate(texts)], "doc_id long, text string, items string")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    for size in (1 << 18, 40):
+    for size in (1 << 24, 40):
         monkeypatch.setattr(contamination, "AUTOMATON_BYTES", size)
         rows = contamination.find_passages(docs, benchmark).select("*", contamination.hit_words().alias("hit")).collect()
         for row in rows:
@@ -40,6 +42,40 @@ def test_passages_equal_brute_force_and_map_to_the_text(spark, monkeypatch):
             assert spans == [own[p.first_word : p.end_word] for p in row.passages]
 
 
+def test_windows_equal_brute_force_on_texts_of_few_words():
+    rng = random.Random(3)
+    for length in (1, 2, 3, 4, 7):
+        items = [(i, " ".join(rng.choices("abc", k=rng.randint(0, 12)))) for i in range(6)]
+        windows = contamination.Windows(items, length)
+        for _ in range(200):
+            own = rng.choices("abcd", k=rng.randint(0, 25))
+            hit, found = set(), set()
+            for number, text in items:
+                parts = text.split()
+                for i in range(max(1, len(parts) - length + 1) if parts else 0):
+                    window = parts[i : i + length]
+                    for at in range(len(own) - len(window) + 1):
+                        if own[at : at + len(window)] == window:
+                            hit |= set(range(at, at + len(window)))
+                            found.add(number)
+            firsts, ends, ids = windows.find([w.encode() for w in own])
+            assert {at for a, b in zip(firsts, ends, strict=True) for at in range(a, b)} == hit
+            assert ids == found
+
+
+def test_ten_megabytes_of_benchmark_take_one_scan(spark):
+    # 2,000 made-up items of 5 KB that all begin with the same 20 words.
+    own = F.transform(F.sequence(F.lit(1), F.lit(500)), lambda i: F.concat(F.lit("w"), F.col("id") * 499 + i, F.lit("x")))
+    item = F.concat_ws(" ", F.lit(" ".join(f"start{i}" for i in range(20))), own)
+    benchmark = spark.range(2000).select(F.col("id").alias("item_id"), item.alias("text"))
+    docs = benchmark.where("item_id = 7").select("item_id", F.substring_index("text", " ", 40).alias("text"))
+    found = contamination.find_passages(docs, benchmark)
+    assert found._jdf.queryExecution().toString().split("== Physical Plan ==")[1].count("MapInArrow") == 1
+    row = found.first()
+    assert len(row["items"]) == 2000
+    assert [(p.first_word, p.end_word) for p in row.passages] == [(0, 40)]
+
+
 def test_likelihood_counts_and_prefers_the_corpus(spark):
     texts = [None, "", "The cat sat on the mat", "the cat", "THE mat x", "zzqq " * 3]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
