@@ -3,13 +3,14 @@
 A written folder is a Parquet table whose rows are blocks.  A block holds the
 ids of consecutive documents as one little-endian array and where each
 document ends as Elias-Fano code, a few bits a document instead of a 64-bit
-offset.  Readers copy a block's ``ids`` straight into memory and find any
-document by ``select``.
+offset.  Readers of a whole folder copy each block's ``ids`` straight into memory;
+readers of single documents find them by ``select``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -132,6 +133,41 @@ def read_token_files(spark: SparkSession, path: str, key: str = "doc_id") -> Dat
     return placed.mapInArrow(documents, _DOCUMENT.format(key=key))
 
 
+def find_documents(spark: SparkSession, path: str, keys: Sequence[int], key: str = "doc_id") -> DataFrame:
+    """The ids of the documents with the given keys: ``key`` and ``ids``, as ``read_token_files`` returns them.
+
+    Only blocks that can hold one of the keys are opened, and there ``select``
+    finds each document's place without decoding the others.  A repeated key
+    gives all its documents, an unknown one gives none.
+    """
+    asked = sorted(set(keys))
+    if not asked:
+        return spark.createDataFrame([], f"{key} long, ids binary")
+    near = spark.read.parquet(path).where(F.col("first_key") <= asked[-1])
+
+    def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                held, ends = EliasFano(**row["keys"]), EliasFano(**row["ends"])
+                found = []
+                for wanted in asked[bisect_left(asked, row["first_key"]) :]:
+                    at = bisect_left(range(held.size), wanted - row["first_key"], key=held.select)
+                    if at == held.size:
+                        break
+                    while at < held.size and held.select(at) == wanted - row["first_key"]:
+                        place = at + row["n_null"]
+                        start = ends.select(place - 1) if place else 0
+                        width = row["id_bytes"]
+                        ids = np.frombuffer(row["ids"], f"<u{width}", ends.select(place) - start, start * width)
+                        found.append((wanted, ids.astype("<u4").tobytes()))
+                        at += 1
+                if found:
+                    own, ids = zip(*found, strict=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(own, pa.int64()), pa.array(ids, pa.binary())], [key, "ids"])
+
+    return near.mapInArrow(documents, f"{key} long, ids binary")
+
+
 def write_and_read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents' ids as token files; return each document's place and checksum in them."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")

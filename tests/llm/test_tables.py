@@ -109,6 +109,17 @@ def test_pipeline_drops_what_each_step_names(spark, tmp_path):
     assert all(r.n_tokens == len(r.ids) > 0 for r in rows)
 
 
+def test_pipeline_drops_texts_without_a_main_language(spark, tmp_path):
+    english = "the cat and the dog were in the house with the old man and his hat " * 30
+    german = "der Hund und die Katze sind mit dem alten Mann im Haus und nicht im Garten " * 30
+    french = "le chat et le chien sont dans la maison avec un vieil homme et son chapeau " * 30
+    docs = [(1, english, "en", 5), (2, german, "de", 5), (3, french, "fr", 5), (4, english + german + french, None, 5)]
+    docs += [(None, english, None, 6), (2, german, "de", 5)]
+    table = spark.createDataFrame(docs, "doc_id long, text string, lang string, score int")
+    rows = corpus_pipeline.keep_known_languages(spark, table, str(tmp_path)).collect()
+    assert sorted(map(tuple, rows), key=str) == sorted((d for d in docs if d[0] != 4), key=str)
+
+
 def test_pipeline_of_an_empty_table(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, "x")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")

@@ -76,6 +76,17 @@ def test_token_files_hold_all_ids_in_document_order(spark, tokenizer, out_dir):
     assert not left
 
 
+def test_single_documents_are_found_in_token_files(spark, tokenizer, out_dir):
+    rows = [(i * 3 - 5, f"text {i} " * (i % 7)) for i in range(200)] + [(None, "no id"), (4, "again")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    token_files.write_token_files(docs, bpe.build_encoder(docs, bpe.default_tokenizer()), out_dir, end_id=0)
+    asked = [-5, 4, 5, 301, 592, 10_000, -9]
+    found = token_files.find_documents(spark, out_dir, asked).collect()
+    expected = [(k, [*tokenizer.encode(t).ids, 0]) for k, t in rows if k in asked]
+    assert sorted((r.doc_id, np.frombuffer(r.ids, "<u4").tolist()) for r in found) == sorted(expected)
+    assert token_files.find_documents(spark, out_dir, []).count() == 0
+
+
 def test_token_files_of_an_empty_table(spark, out_dir):
     docs = spark.createDataFrame([], "doc_id long, text string")
     token_files.write_token_files(docs, bpe.build_encoder(docs, bpe.default_tokenizer()), out_dir, end_id=0)
