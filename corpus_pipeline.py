@@ -18,17 +18,19 @@ from fleetlens.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a text in any language: null texts and texts without a letter.
+    """Drop documents whose text is in no language that the network knows.
 
-    The network learns from the documents' own labels; without a single
-    labelled text nothing is dropped.
+    These are null texts, texts without a letter, and texts for which no
+    language has more than half of the predicted probability.  The network
+    learns from the documents' own labels; without a single labelled text
+    nothing is dropped.  Null ids and repeated rows are judged like any other.
     """
     network = language.learn_languages(docs)
     if not network.languages:
         return docs
     renamed = docs.select(F.struct(*docs.columns).alias("row"), F.col("text").alias("read"))
     found = language.identify(renamed, network, text="read")
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select("row.*")
+    return found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") > 0.5)).select("row.*")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
