@@ -30,14 +30,18 @@ def load_events(spark: SparkSession, events: DataFrame, delivery: str, path: str
 
 
 def _describe(spark: SparkSession, events: DataFrame, folder: str, earlier: list[str]) -> None:
-    """Write what a delivery adds: members new to their issue, and one summary row per issue."""
+    """Write what a delivery adds: members new to their issue, and one summary row per issue.
+
+    Both joins merge sorted rows.  A broadcast would send all known members
+    through the driver again for each delivery.
+    """
     kinds = (("user", "user_id"), ("run", "run_id"), ("release", "release"))
     members = F.inline(F.array(*(F.struct(F.lit(kind).alias("kind"), F.col(c).alias("member")) for kind, c in kinds)))
     named = events.select(*ISSUE, members).filter(F.col("member").isNotNull()).distinct()
     new = named
     if earlier:
         known = spark.read.schema(named.schema).parquet(*(f"{load}/members" for load in earlier))
-        new = named.join(known, named.columns, "left_anti")
+        new = named.join(known.hint("merge"), named.columns, "left_anti")
     new.write.mode("overwrite").parquet(f"{folder}/members")
 
     new = spark.read.schema(named.schema).parquet(f"{folder}/members")
@@ -52,7 +56,7 @@ def _describe(spark: SparkSession, events: DataFrame, folder: str, earlier: list
         F.max("occurred_at").alias("last_seen"),
         F.count_distinct("user_id").alias("day_users"),
     )
-    summary = seen.join(added, ISSUE, "left").fillna(0, ["users", "runs"])
+    summary = seen.join(added.hint("merge"), ISSUE, "left").fillna(0, ["users", "runs"])
     summary = summary.withColumn("releases", F.coalesce("releases", F.array().cast("array<string>")))
     summary.write.mode("overwrite").parquet(f"{folder}/summary")
 

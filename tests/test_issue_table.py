@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from fleetlens.operators import errors as E
@@ -47,3 +48,19 @@ def test_landed_errors_in_mixed_order(spark, data_root, tmp_path, folder):
     for delivery in (2, 0, 1, 0):
         table = issues.load_events(spark, events.where(part == delivery), str(delivery), str(tmp_path / "issues"))
     assert rows(table) == rows(errors.group_issues(spark, f"{data_root}/{folder}"))
+
+
+def test_members_do_not_pass_through_the_driver(spark, tmp_path, monkeypatch):
+    plans = {}
+    write = DataFrameWriter.parquet
+
+    def noted(writer, path, *args, **kwargs):
+        plans[path.rpartition("_loads/")[2]] = writer._df._jdf.queryExecution().executedPlan().toString()
+        write(writer, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    for day in (1, 2):
+        issues.load_events(spark, spark.createDataFrame([event("A", day, "a")], EVENTS), str(day), str(tmp_path / "issues"))
+    for name in ("2/members", "2/summary"):
+        assert "SortMergeJoin" in plans[name]
+        assert "Broadcast" not in plans[name]
